@@ -138,7 +138,7 @@ def exclude_listed_names(shoppers: DataFrame, names: Sequence[str], ignore_case:
     return filter_not_in(shoppers, "first_name", names, ignore_case).select("customer_id", "first_name")
 
 
-def approx_product_reach(purchases: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_product_reach(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct shoppers per product (HyperLogLog++, relative error ``rsd``).
 
     Each task keeps one fixed-size sketch per product and only sketches are
@@ -230,6 +230,16 @@ WITH spend AS (
 SELECT first_name, product_name, total_spent FROM spend, range(501)
 """
 
+# The copies job grouped back to distinct rows: each group must appear exactly 501 times.
+CUSTOMER_SPEND_COPY_COUNTS_SQL = """
+SELECT s.first_name, p.product_name,
+       CAST(sum(CAST(p.product_price AS DECIMAL(18, 2))) AS DOUBLE) AS total_spent, 501 AS copies
+FROM purchases u
+JOIN shoppers s ON u.customer_id = s.customer_id
+JOIN products p ON u.product_id = p.product_id
+GROUP BY s.first_name, p.product_name
+"""
+
 PRODUCT_REVENUE_SQL = """
 SELECT p.product_id, count(*) AS purchases,
        CAST(sum(CAST(p.product_price AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
