@@ -29,8 +29,8 @@ def binary_label(col, positive: str) -> Column:
 
 
 def decode_payload(col) -> Column:
-    """A binary message payload as UTF-8 text."""
-    return _col(col).cast("string")
+    """A binary message payload as UTF-8 text; invalid bytes become U+FFFD."""
+    return F.make_valid_utf8(_col(col).cast("string"))
 
 
 def parse_date(col, fmt: str = "yyyy-MM-dd") -> Column:

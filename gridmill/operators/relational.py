@@ -24,9 +24,11 @@ def _col(c) -> Column:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small enough.
 
-    The check is a row count of the (small) lookup side; for parquet tables it is
-    answered from file footers.  Beyond the limit the frame is returned unmarked
-    and Spark plans a shuffle join (or AQE converts it at run time).
+    The check is a row count of the lookup side; for a parquet table it is
+    answered from file footers, so use this on scans and small literal tables.
+    Beyond the limit the frame is returned unmarked and Spark plans a shuffle
+    join.  For derived tables rely on adaptive execution instead, which
+    broadcasts a join side after measuring its shuffle output.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
 
