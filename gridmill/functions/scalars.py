@@ -35,7 +35,7 @@ def decode_payload(col) -> Column:
 
 def parse_date(col, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to a date by ``fmt``; text that is not a valid date in that form gives null."""
-    return F.try_to_date(_col(col), F.lit(fmt))
+    return F.try_to_date(_col(col), fmt)
 
 
 def day_year_label(col) -> Column:

@@ -38,10 +38,16 @@ def reduce_concat(df: DataFrame, col: str, order_by: str, keys: Sequence[str] =
     one task, so group by keys whose groups are bounded; one global string over
     a whole table cannot scale and is not offered.
     """
-    agg = F.listagg(F.col(col), F.lit(sep)).withinGroup(F.col(order_by))
+    agg = ordered_concat(col, order_by, sep)
     return df.groupBy(*keys).agg(agg.alias(name))
 
 
+def ordered_concat(col: str, order_by: str, sep: str = "") -> Column:
+    """``listagg(col, sep) WITHIN GROUP (ORDER BY order_by)`` as an aggregate Column."""
+    quoted_sep = sep.replace("'", "''")
+    return F.expr(f"listagg(`{col}`, '{quoted_sep}') WITHIN GROUP (ORDER BY `{order_by}`)")
+
+
 def sum_by_key(df: DataFrame, key: str, value: str, name: str = "total") -> DataFrame:
     return df.groupBy(key).agg(F.sum(value).alias(name))
 

@@ -32,7 +32,7 @@ def conform_records(df: DataFrame, schema: T.StructType, date_format: str = "yyy
     for f in schema.fields:
         src_type = df.schema[f.name].dataType
         if isinstance(f.dataType, T.DateType) and isinstance(src_type, T.StringType):
-            cols.append(F.try_to_date(F.col(f.name), F.lit(date_format)).alias(f.name))
+            cols.append(F.try_to_date(F.col(f.name), date_format).alias(f.name))
         else:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
     return df.select(*cols)
