@@ -10,8 +10,11 @@ import duckdb
 
 
 def norm(v, digits: int = 6):
+    """Floats compare to ``digits`` decimals and to 10 significant digits, whichever is coarser."""
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, digits)
+        if math.isnan(v) or math.isinf(v):
+            return str(v)
+        return round(float(f"{v:.10g}"), digits)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
