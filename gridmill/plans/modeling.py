@@ -174,11 +174,19 @@ def forest_train_score(spark: SparkSession, libsvm_path: str, model_path: str, n
 
 
 def score_vectors(model_path: str, scenarios: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Score a table of array-valued scenarios with a saved forest pipeline."""
+    """Score a table of array-valued scenarios with a saved forest pipeline.
+
+    Every scenario keeps its row; one without a complete vector cannot be scored
+    and gets a null prediction.
+    """
     model = load_model(model_path)
-    features = scenarios.select(id_col, array_to_vector(F.col(vector_col)).alias("features"))
-    return model.transform(features).select(
+    complete = F.col(vector_col).isNotNull() & ~F.exists(F.col(vector_col), lambda v: v.isNull())
+    tagged = scenarios.select(id_col, vector_col, complete.alias("_complete"))
+    features = tagged.filter("_complete").select(id_col, array_to_vector(F.col(vector_col)).alias("features"))
+    scored = model.transform(features).select(
         id_col, F.col("predicted_label").cast("double").cast("int").alias("predicted_label"))
+    unscored = tagged.filter(~F.col("_complete")).select(id_col, F.lit(None).cast("int").alias("predicted_label"))
+    return scored.unionByName(unscored)
 
 
 def libsvm_table(spark: SparkSession, path: str, num_features: int) -> DataFrame:

@@ -2,6 +2,10 @@
 
 Reading with a declared schema skips inference and fixes the column types a job
 relies on, whatever the files happen to contain.
+
+Event times are stored without a zone; they are declared as ``timestamp`` and so
+read as instants in the session time zone (UTC by default in ``build_session``),
+which keeps their wall-clock values and lets streams put watermarks on them.
 """
 
 from pyspark.sql import types as T
@@ -24,7 +28,7 @@ PRODUCTS = T.StructType([
 PURCHASES = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("product_id", T.LongType()),
-    T.StructField("purchased_at", T.TimestampNTZType()),
+    T.StructField("purchased_at", T.TimestampType()),
 ])
 
 NAME_COMMENTS = T.StructType([
@@ -60,7 +64,7 @@ TWEETS = T.StructType([
 STOCK_TICKS = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("value", T.FloatType()),
-    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("received_at", T.TimestampType()),
 ])
 
 # The two columns a tick file stream declares.
@@ -75,7 +79,7 @@ TOPIC_RECORDS = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
-    T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("timestamp", T.TimestampType()),
 ])
 
 HOUSES = T.StructType([

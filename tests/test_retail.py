@@ -45,7 +45,7 @@ def _small_inputs(spark):
     purchases = spark.createDataFrame(
         [(1, 10, None), (1, 10, None), (1, 12, None), (2, 11, None), (3, 10, None), (None, 10, None),
          (1, None, None), (9, 10, None), (2, 99, None)],
-        "customer_id long, product_id long, purchased_at timestamp_ntz")
+        "customer_id long, product_id long, purchased_at timestamp")
     return shoppers, purchases, products
 
 

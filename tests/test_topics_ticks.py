@@ -80,7 +80,7 @@ def test_level_of_lines_without_colon(spark):
         [("app-logs", 0, 1, None, b"ERROR: disk", None), ("app-logs", 0, 1, None, b"ERROR: disk", None),
          ("app-logs", 0, 2, None, b"no colon here", None), ("app-logs", 0, 3, None, b"warn:a:b", None),
          ("app-logs", 0, 4, None, None, None), ("chatter", 0, 5, None, b"x", None)],
-        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp_ntz")
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
     got = {r.level: r.lines for r in topics.log_level_counts(df).collect()}
     assert got == {"ERROR": 1, "no colon here": 1, "warn": 1}
 
@@ -88,7 +88,7 @@ def test_level_of_lines_without_colon(spark):
 def test_invalid_utf8_becomes_replacement(spark):
     # Made-up bytes that are not valid UTF-8.
     df = spark.createDataFrame([("chatter", 0, 1, None, b"ok \xff\xfe end", None)],
-                               "topic string, partition int, offset long, key binary, value binary, timestamp timestamp_ntz")
+                               "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
     assert topics.republish_payload(df).first().value == b"ok \xff\xfe end".decode("utf-8", "replace")
 
 
@@ -98,7 +98,7 @@ def test_count_ticks_and_roots(spark, sf001):
 
 
 def test_count_ticks_empty(spark):
-    empty = spark.createDataFrame([], "date string, value float, received_at timestamp_ntz")
+    empty = spark.createDataFrame([], "date string, value float, received_at timestamp")
     assert ticks.count_ticks(empty).first().rows == 0
 
 
