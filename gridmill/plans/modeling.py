@@ -231,7 +231,13 @@ def sentiment_classifier(tweets: DataFrame, model_path: str, positive: str = "ne
     spark = tweets.sparkSession
     prep = PipelineModel(stages=text_stages())
     labelled = tweets.select("unit_id", "text", binary_label("airline_sentiment", positive).alias("label_text"))
-    kept = prep.transform(labelled).filter(F.size("tokens") >= 2)
+    # Label indexing, IDF and every tree level each pass over the prepared rows;
+    # writing them once means the text is parsed and lemmatised only once, and a
+    # lost executor recomputes from the written files, not from the raw export.
+    prepared_path = work_path(spark, "prepared", "sentiment")
+    write_table(prep.transform(labelled).filter(F.size("tokens") >= 2)
+                .select("unit_id", "label_text", "tokens"), prepared_path)
+    kept = spark.read.parquet(prepared_path)
     labels = index_label_column(kept, "label_text")
     train, test = train_test_split(kept, (train_share, 1 - train_share), seed, key="unit_id")
     features = [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
