@@ -42,6 +42,11 @@ def segment_cost(df: DataFrame, cols: Sequence[str], centers: Sequence[Sequence[
     return complete.agg(F.sum(best).alias("cost"), F.count(F.lit(1)).alias("rows"))
 
 
+def kmeans_cost(model, df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Clustering cost of ``df`` for a fitted k-means model: :func:`segment_cost` at its centres."""
+    return segment_cost(df, cols, [[float(v) for v in c] for c in model.clusterCenters()])
+
+
 def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int = 3, max_iter: int = 20, seed: int = 42):
     """K-means (k-means|| initialisation) on unscaled features of the complete rows."""
     data = assemble_features(df, cols).select("features")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.models.features import assembler
+from gridmill.models.pipelines import fit_pipeline
 from gridmill.operators.relational import drop_nulls
 
 
@@ -26,8 +27,7 @@ def linear_regression(label: str = "label", features: str = "features") -> Linea
 def fit_linear_regression(df: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
     """Fit assembly and regression as one reusable pipeline; incomplete rows are dropped first."""
     complete = drop_nulls(df, [label, *features])
-    pipeline = Pipeline(stages=[assembler(features), linear_regression(label)])
-    return pipeline.fit(complete)
+    return fit_pipeline([assembler(features), linear_regression(label)], complete)
 
 
 def regression_summary(model: PipelineModel) -> dict:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,19 @@ def union_by_name(dfs: Sequence[DataFrame], schema: T.StructType | None = None)
     return out
 
 
+def harmonize_sources(sources: Sequence[tuple[DataFrame, Mapping[str, Column]]],
+                      schema: T.StructType) -> DataFrame:
+    """Map differently shaped sources to one schema and union them, keeping every row.
+
+    Each source comes with its mapping from target column to an expression over
+    that source (nested fields, constants, parsed values).  Target columns a
+    mapping leaves out become typed nulls; every column is cast to ``schema``.
+    The union is a narrow operation: no rows move between partitions.
+    """
+    mapped = [df.select(*[expr.alias(name) for name, expr in mapping.items()]) for df, mapping in sources]
+    return union_by_name(mapped, schema)
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Union aligned by position, keeping duplicates."""
     out = dfs[0]

@@ -7,43 +7,57 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.scalars import array_item, concat_fields
 from gridmill.operators.relational import filter_like
-from gridmill.operators.setops import partition_sizes, union_by_name
+from gridmill.operators.setops import harmonize_sources, partition_sizes
 from gridmill.sources import schemas
 from gridmill.sources.files import read_csv_multiline, read_json_multiline
 
 
+def nested_mapping(city: str = "Durham") -> dict[str, F.Column]:
+    """Shared park columns as expressions over the nested register."""
+    return {
+        "park_id": concat_fields(F.col("datasetid"), "_", F.col("fields.objectid").cast("string"), f"_{city}"),
+        "park_name": F.col("fields.park_name"),
+        "city": F.lit(city),
+        "address": F.col("fields.address"),
+        "has_playground": F.col("fields.playground"),
+        "zipcode": F.col("fields.zip"),
+        "land_in_acres": F.col("fields.acres").cast("double"),
+        "geoX": array_item(F.col("geometry.coordinates"), 0).cast("double"),
+        "geoY": array_item(F.col("geometry.coordinates"), 1).cast("double"),
+    }
+
+
+def flat_mapping(city: str = "Philadelphia", prefix: str = "phil_") -> dict[str, F.Column]:
+    """Shared park columns as expressions over the flat register (it has no coordinates)."""
+    return {
+        "park_id": concat_fields(prefix, F.col("objectid")),
+        "park_name": F.col("asset_name"),
+        "city": F.lit(city),
+        "address": F.col("address"),
+        "has_playground": F.lit("UNKNOWN"),
+        "zipcode": F.col("zipcode"),
+        "land_in_acres": F.col("acreage").try_cast("double"),
+    }
+
+
 def nested_parks(nested: DataFrame, city: str = "Durham") -> DataFrame:
     """The nested register mapped to the shared park columns."""
-    return nested.select(
-        concat_fields(F.col("datasetid"), "_", F.col("fields.objectid").cast("string"), f"_{city}").alias("park_id"),
-        F.col("fields.park_name").alias("park_name"),
-        F.lit(city).alias("city"),
-        F.col("fields.address").alias("address"),
-        F.col("fields.playground").alias("has_playground"),
-        F.col("fields.zip").alias("zipcode"),
-        F.col("fields.acres").cast("double").alias("land_in_acres"),
-        array_item(F.col("geometry.coordinates"), 0).cast("double").alias("geoX"),
-        array_item(F.col("geometry.coordinates"), 1).cast("double").alias("geoY"),
-    )
+    return nested.select(*[c.alias(n) for n, c in nested_mapping(city).items()])
 
 
 def flat_parks(flat: DataFrame, city: str = "Philadelphia", prefix: str = "phil_") -> DataFrame:
     """Rows of the flat register whose land use mentions 'park' (any case), mapped to the shared columns."""
-    parks = filter_like(flat, "use_", "%park%", ignore_case=True)
-    return parks.select(
-        concat_fields(prefix, F.col("objectid")).alias("park_id"),
-        F.col("asset_name").alias("park_name"),
-        F.lit(city).alias("city"),
-        F.col("address").alias("address"),
-        F.lit("UNKNOWN").alias("has_playground"),
-        F.col("zipcode").alias("zipcode"),
-        F.col("acreage").try_cast("double").alias("land_in_acres"),
-    )
+    return filter_like(flat, "use_", "%park%", ignore_case=True).select(
+        *[c.alias(n) for n, c in flat_mapping(city, prefix).items()])
 
 
 def harmonize_parks(nested: DataFrame, flat: DataFrame) -> DataFrame:
-    """Both registers in the nine-column park schema, unioned by name; every row kept."""
-    return union_by_name([nested_parks(nested), flat_parks(flat)], schemas.PARK)
+    """Both registers in the nine-column park schema, unioned by name; every row kept.
+
+    Only flat-register rows whose land use mentions 'park' (any case) are parks.
+    """
+    parks_only = filter_like(flat, "use_", "%park%", ignore_case=True)
+    return harmonize_sources([(nested, nested_mapping()), (parks_only, flat_mapping())], schemas.PARK)
 
 
 def read_park_registers(spark: SparkSession, nested_path: str, flat_path: str) -> tuple[DataFrame, DataFrame]:

@@ -170,3 +170,82 @@ def test_annotation_covers_every_row(spark, sf0001):
 def test_idf_constant_matches_formula():
     from gridmill.models.text_features import idf_weight
     assert idf_weight(9, 4) == pytest.approx(math.log(10 / 5))
+
+
+def test_hashing_tf_keeps_token_totals(spark):
+    from gridmill.models.text_features import hashing_tf
+    df = spark.createDataFrame([(1, ["a", "b", "a"]), (2, []), (3, ["c"])], "id int, t array<string>")
+    got = {r["id"]: sum(r["tf"].values) for r in hashing_tf(df, "t", "tf", 16).collect()}
+    assert got == {1: 3.0, 2: 0.0, 3: 1.0}
+
+
+def test_tfidf_matches_formula_on_collision_free_vocabulary(spark):
+    from gridmill.models.text_features import hashing_tf, tfidf
+    docs = [(1, ["cat", "dog", "cat"]), (2, ["dog"]), (3, ["eel", "dog"])]
+    df = spark.createDataFrame(docs, "id int, t array<string>")
+    width = 1 << 18
+    buckets = {r["t"][0]: int(r["tf"].indices[0]) for r in hashing_tf(
+        spark.createDataFrame([(w,) for w in ["cat", "dog", "eel"]], "w string").selectExpr("array(w) AS t"),
+        "t", "tf", width).collect()}
+    assert len(set(buckets.values())) == 3
+    out = {r["id"]: r["w"] for r in tfidf(df, "t", "w", num_features=width).collect()}
+    n, dfreq = 3, {"cat": 1, "dog": 3, "eel": 1}
+    for doc_id, tokens in docs:
+        vec = out[doc_id]
+        for term in set(tokens):
+            want = tokens.count(term) * math.log((n + 1) / (dfreq[term] + 1))
+            assert vec[buckets[term]] == pytest.approx(want)
+
+
+def test_tfidf_fitted_on_other_rows(spark):
+    from gridmill.models.text_features import tfidf
+    train = spark.createDataFrame([(["x"],), (["y"],)], "t array<string>")
+    df = spark.createDataFrame([(["x", "z"],)], "t array<string>")
+    vec = tfidf(df, "t", "w", fit_on=train, num_features=1 << 18).first()["w"]
+    # 'z' never appears in the fitting rows: weight ln(3/1); 'x' appears once: ln(3/2).
+    assert sorted(vec.values) == pytest.approx(sorted([math.log(3 / 2), math.log(3)]))
+
+
+def test_lemmatize_with_and_without_lexicon(spark):
+    from gridmill.models.lemmas import lemmatize
+    df = spark.createDataFrame([(1, "The flights WERE delayed!! 2 bags"), (2, None)], "id int, text string")
+    plain = {r["id"]: r["lemmas"] for r in lemmatize(df, "id", "text").collect()}
+    assert plain == {1: ["the", "flight", "be", "delay", "bag"], 2: []}
+    lexicon = spark.createDataFrame([("flights", "flight-lexicon")], "form string, lemma string")
+    joined = {r["id"]: r["lemmas"] for r in lemmatize(df, "id", "text", lexicon).collect()}
+    assert joined[1] == ["the", "flight-lexicon", "be", "delay", "bag"] and joined[2] == []
+
+
+def test_kmeans_cost_at_model_centres(spark):
+    from gridmill.models.clustering import fit_kmeans, kmeans_cost
+    rows = [(0.0, 0.0), (0.0, 1.0), (10.0, 10.0), (10.0, 11.0)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    model = fit_kmeans(df, COLS, k=2)
+    assert kmeans_cost(model, df, COLS).first()["cost"] == pytest.approx(1.0)
+
+
+def test_fit_pipeline_and_score_table(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    from gridmill.models.pipelines import fit_pipeline, score_table
+    df = spark.createDataFrame([(float(x), 4.0 * x - 2.0) for x in range(8)], "x double, y double")
+    model = fit_pipeline([VectorAssembler(inputCols=["x"], outputCol="f"),
+                          LinearRegression(featuresCol="f", labelCol="y")], df)
+    scenarios = spark.createDataFrame([(100.0,)], "x double")
+    assert score_table(model, scenarios).first()["prediction"] == pytest.approx(398.0)
+
+
+def test_harmonize_sources_keeps_rows_and_fills_nulls(spark):
+    from pyspark.sql import types as T
+    from gridmill.operators.setops import harmonize_sources
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("size", T.DoubleType()),
+                           T.StructField("x", T.DoubleType())])
+    nested = spark.createDataFrame([(("a", 1), [1.5, 2.5]), (("a", 1), [1.5, 2.5])],
+                                   "f struct<k:string, n:int>, geo array<double>")
+    flat = spark.createDataFrame([("b", "n/a")], "code string, acreage string")
+    out = harmonize_sources([
+        (nested, {"id": F.col("f.k"), "size": F.col("f.n"), "x": F.get(F.col("geo"), 0)}),
+        (flat, {"id": F.col("code"), "size": F.col("acreage").try_cast("double")}),
+    ], schema)
+    assert out.schema == schema
+    assert sorted(map(tuple, out.collect()), key=str) == [("a", 1.0, 1.5), ("a", 1.0, 1.5), ("b", None, None)]
