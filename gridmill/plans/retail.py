@@ -97,18 +97,24 @@ def tag_purchases(purchases: DataFrame, shoppers: DataFrame, products: DataFrame
     """Purchases with ``reason`` naming the first failed check, null for a valid row.
 
     Checks in order: null_customer, null_product, unknown_customer, unknown_product.
+    Rows with a null id are tagged without a lookup and never enter the joins:
+    in a shuffle join every null key would land on the same task.
     """
+    with_ids = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    missing = purchases.filter(~with_ids).select(
+        *purchases.columns,
+        F.when(F.col("customer_id").isNull(), F.lit("null_customer")).otherwise(F.lit("null_product"))
+        .alias("reason"))
     known_customers = bounded_broadcast(
         shoppers.select("customer_id").distinct().withColumn("_known_customer", F.lit(True)))
     known_products = bounded_broadcast(
         products.select("product_id").distinct().withColumn("_known_product", F.lit(True)))
-    tagged = (purchases.join(known_customers, "customer_id", "left")
-              .join(known_products, "product_id", "left"))
-    reason = (F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
-              .when(F.col("product_id").isNull(), F.lit("null_product"))
-              .when(F.col("_known_customer").isNull(), F.lit("unknown_customer"))
+    looked_up = (purchases.filter(with_ids)
+                 .join(known_customers, "customer_id", "left")
+                 .join(known_products, "product_id", "left"))
+    reason = (F.when(F.col("_known_customer").isNull(), F.lit("unknown_customer"))
               .when(F.col("_known_product").isNull(), F.lit("unknown_product")))
-    return tagged.select(*purchases.columns, reason.alias("reason"))
+    return looked_up.select(*purchases.columns, reason.alias("reason")).unionByName(missing)
 
 
 def quarantine_purchases(purchases: DataFrame, shoppers: DataFrame, products: DataFrame,
