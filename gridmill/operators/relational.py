@@ -12,25 +12,52 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are broadcast to every task instead of
-# shuffling the large side.  Above it the join falls back to a shuffle join.
+# A lookup side is broadcast to every task only when it holds at most this many
+# rows and at most this many bytes of data; otherwise the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small enough.
+def data_bytes(df: DataFrame) -> Column:
+    """An aggregate: the bytes of the values in ``df``.
 
-    The check is a row count of the lookup side; for a parquet table it is
-    answered from file footers, so use this on scans and small literal tables.
-    Beyond the limit the frame is returned unmarked and Spark plans a shuffle
-    join.  For derived tables rely on adaptive execution instead, which
-    broadcasts a join side after measuring its shuffle output.
+    Text and binary count their encoded length, arrays and maps eight bytes per
+    element, and every other value eight bytes; a broadcast copy needs at
+    least this much memory on each executor.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    terms = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        kind = f.dataType.typeName()
+        if kind in ("string", "binary"):
+            size = F.octet_length(c)
+        elif kind in ("array", "map"):
+            size = F.size(c) * 8
+        else:
+            size = F.lit(8)
+        terms.append(F.coalesce(size.cast("long"), F.lit(0)))
+    total = terms[0] if terms else F.lit(0)
+    for t in terms[1:]:
+        total = total + t
+    return F.sum(total + F.lit(8))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring that it is small enough.
+
+    One aggregate counts the rows and sums their data size in a single pass
+    over the lookup side.  Beyond either limit the frame is returned unmarked
+    and Spark plans a shuffle join; adaptive execution may still broadcast it
+    if its measured shuffle output turns out small.
+    """
+    measured = df.agg(F.count(F.lit(1)).alias("rows"), data_bytes(df).alias("bytes")).first()
+    small = measured["rows"] <= max_rows and (measured["bytes"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def select_columns(df: DataFrame, *cols) -> DataFrame:

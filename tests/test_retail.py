@@ -98,3 +98,19 @@ def test_filter_not_in_rejects_null(spark):
     df = spark.range(3).withColumn("s", F.lit("a"))
     with pytest.raises(ValueError):
         filter_not_in(df, "s", ["a", None])
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    from gridmill.operators.relational import bounded_broadcast, data_bytes
+    small = spark.createDataFrame([(1, "ab"), (2, None)], "k long, s string")
+    assert small.agg(data_bytes(small)).first()[0] == (8 + 2 + 8) + (8 + 0 + 8)
+
+    def planned_broadcast(df):
+        # A large, uncounted side so that only an explicit mark can make the join a broadcast.
+        big = spark.range(50_000_000).withColumnRenamed("id", "k")
+        plan = big.join(df, "k").select("k")
+        return "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
+
+    assert planned_broadcast(bounded_broadcast(small))
+    assert not planned_broadcast(bounded_broadcast(small, max_rows=1))
+    assert not planned_broadcast(bounded_broadcast(small, max_bytes=10))
