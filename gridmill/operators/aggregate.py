@@ -55,3 +55,22 @@ def sum_by_key(df: DataFrame, key: str, value: str, name: str = "total") -> Data
 def money_sum(col, name: str) -> Column:
     """Exact sum of a money column: added as whole cents, returned as double."""
     return from_cents(F.sum(cents(col))).alias(name)
+
+
+def distinct_count(df: DataFrame, keys: Sequence, col: str, name: str = "distinct",
+                   rsd: float | None = None) -> DataFrame:
+    """Distinct non-null values of ``col`` per group: exact, or estimated when ``rsd`` is given.
+
+    Exact counting plans as a two-phase distinct aggregate: each task drops its
+    repeated (key, value) pairs, the pairs shuffle on both columns (so a hot key
+    spreads over its values), and per-key counts are then partially aggregated.
+    Its shuffle never exceeds the distinct pairs of a task.  A HyperLogLog++
+    sketch (``rsd`` = relative standard error) instead ships one fixed-size
+    sketch per group per task, which pays off when groups are few and each holds
+    very many distinct values, and costs more than the pairs when groups are many.
+    """
+    if rsd is None:
+        agg = F.count_distinct(F.col(col))
+    else:
+        agg = F.approx_count_distinct(F.col(col), rsd)
+    return df.groupBy(*keys).agg(agg.cast("long").alias(name))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.functions.scalars import cents, from_cents
+from gridmill.operators.aggregate import distinct_count
 from gridmill.operators.relational import bounded_broadcast, filter_not_in, top_k
 from gridmill.operators.setops import replicate_rows
 from gridmill.sources.sinks import write_table
@@ -144,15 +145,16 @@ def exclude_listed_names(shoppers: DataFrame, names: Sequence[str], ignore_case:
     return filter_not_in(shoppers, "first_name", names, ignore_case).select("customer_id", "first_name")
 
 
-def approx_product_reach(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct shoppers per product (HyperLogLog++, relative error ``rsd``).
+def approx_product_reach(purchases: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct shoppers per product, repeated purchases by one shopper counted once.
 
-    Each task keeps one fixed-size sketch per product and only sketches are
-    shuffled, so a product bought by millions costs the same as one bought once.
+    Products are many and most hold few shoppers, so by default the count is
+    exact (see :func:`distinct_count`): a per-product sketch per task would
+    shuffle more than the distinct (product, shopper) pairs.  An exact count
+    lies within any error bound; pass ``rsd`` for a HyperLogLog++ estimate.
     """
-    return (purchases.filter(F.col("product_id").isNotNull())
-            .groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("distinct_shoppers")))
+    return distinct_count(purchases.filter(F.col("product_id").isNotNull()), ["product_id"], "customer_id",
+                          "distinct_shoppers", rsd)
 
 
 def prefix_product_names(products: DataFrame, prefix: str = "word: ") -> DataFrame:
