@@ -21,12 +21,14 @@ def tick_value_roots(ticks: DataFrame) -> DataFrame:
             .select("date", F.col("value").cast("double").alias("value"), square_root("value").alias("root")))
 
 
-def approx_tick_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_tick_quantiles(ticks: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 90th percentile of the values of each date text.
 
     ``percentile_approx`` keeps a mergeable quantile summary per date in each
     task, so a date holding a tenth of all rows is still summarised in parallel;
     the rank error is at most n / ``accuracy`` and results are actual values.
+    The summary grows with ``accuracy``: the default keeps the rank error at
+    0.1% of n while each per-date summary stays a few kilobytes.
     """
     q = F.percentile_approx(F.col("value").cast("double"), [0.5, 0.9], accuracy)
     return (ticks.filter(F.col("value").isNotNull())
