@@ -42,16 +42,16 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:
 def false_positive_rate(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """Per class: rows wrongly predicted as the class / rows whose actual class differs.
 
-    Null when no row has a different actual class.  The grand total is the one
-    scalar brought to the driver.
+    Null when no row has a different actual class.  The grand total enters as a
+    scalar subquery of the same plan, so nothing runs until the result is used.
     """
     cells = confusion_cells(df.filter(F.col(label).isNotNull() & F.col(prediction).isNotNull()), label, prediction)
-    total = cells.agg(F.sum("n")).first()[0] or 0
+    total = F.coalesce(cells.agg(F.sum("n")).scalar(), F.lit(0))
     actual = cells.groupBy(F.col("actual").alias("label")).agg(F.sum("n").alias("actual_n"))
     wrong = (cells.filter(F.col("actual") != F.col("predicted"))
              .groupBy(F.col("predicted").alias("label")).agg(F.sum("n").alias("fp")))
     labels = (cells.select(F.explode(F.array("actual", "predicted")).alias("label")).distinct())
     joined = labels.join(actual, "label", "left").join(wrong, "label", "left")
-    denominator = F.lit(total) - F.coalesce(F.col("actual_n"), F.lit(0))
+    denominator = total - F.coalesce(F.col("actual_n"), F.lit(0))
     return joined.select("label", F.try_divide(F.coalesce(F.col("fp"), F.lit(0)).cast("double"),
                                                  denominator.cast("double")).alias("false_positive_rate"))
