@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmill.models.features import assemble_features
+from gridmill.sources.files import literal_table
 
 
 def squared_distance(cols: Sequence[str], center: Sequence[float]) -> Column:
@@ -67,7 +68,7 @@ def customer_segments(df: DataFrame, cols: Sequence[str], k: int = 3, max_iter:
     per_cluster = complete.groupBy(index.alias("cluster")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(best).alias("cost"))
     spark: SparkSession = df.sparkSession
-    center_table = spark.createDataFrame([(i, c) for i, c in enumerate(centers)], "cluster int, center array<double>")
+    center_table = literal_table(spark, list(enumerate(centers)), "cluster int, center array<double>")
     joined = center_table.join(per_cluster, "cluster", "left")
     # The total runs over the k cluster rows only.
     total = F.sum(F.coalesce("cost", F.lit(0.0))).over(Window.partitionBy())

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmill.sources.files import literal_table
+
 # The grade chart: grade average to letter grade.
 GRADE_CHART = [(1.0, "F"), (1.5, "D"), (2.0, "C-"), (2.5, "C"), (3.0, "B"), (3.5, "B+"), (4.0, "A")]
 
 
 def grade_chart(spark: SparkSession, chart=GRADE_CHART) -> DataFrame:
-    return spark.createDataFrame(chart, "gpa double, letter_grade string")
+    return literal_table(spark, chart, "gpa double, letter_grade string")
 
 
 def grade_report(students: DataFrame, chart: DataFrame, key_cols=("student_id",)) -> DataFrame:

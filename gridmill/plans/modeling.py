@@ -33,7 +33,7 @@ from gridmill.models.regression import fit_linear_regression, r2_score, regressi
 from gridmill.models.text_features import english_stop_words
 from gridmill.operators.relational import drop_nulls
 from gridmill.session import work_path
-from gridmill.sources.files import read_libsvm
+from gridmill.sources.files import literal_table, read_libsvm
 from gridmill.sources.sinks import write_table
 from gridmill.sources.tables import read_table
 from gridmill.streaming.sinks import run_until_done, sink_append
@@ -51,10 +51,10 @@ def sales_regression(df: DataFrame, label: str, feature: str, scenario: float =
     model = fit_linear_regression(df, label, [feature])
     s = regression_summary(model)
     slope, intercept = s["coefficients"][0], s["intercept"]
-    scenario_df = df.sparkSession.createDataFrame([(float(scenario),)], f"{feature} double")
+    scenario_df = literal_table(df.sparkSession, [(float(scenario),)], f"{feature} double")
     what_if = model.transform(scenario_df).first()["prediction"]
-    return df.sparkSession.createDataFrame(
-        [(slope, intercept, s["r2"], s["rows"], float(what_if))],
+    return literal_table(
+        df.sparkSession, [(slope, intercept, s["r2"], s["rows"], float(what_if))],
         "slope double, intercept double, r2 double, rows bigint, what_if double")
 
 
@@ -71,8 +71,8 @@ def holdout_regression(df: DataFrame, label: str, features: Sequence[str], train
     r2 = r2_score(model.transform(test), label).first()["r2"]
     test_rows = test.count()
     names = ", ".join(f"coef_{f} double" for f in features)
-    return df.sparkSession.createDataFrame(
-        [(s["rows"], test_rows, *s["coefficients"], s["intercept"], r2)],
+    return literal_table(
+        df.sparkSession, [(s["rows"], test_rows, *s["coefficients"], s["intercept"], r2)],
         f"train_rows bigint, test_rows bigint, {names}, intercept double, r2_test double")
 
 
@@ -132,7 +132,7 @@ def categorical_slots(df: DataFrame, cols: Sequence[str] = CAR_SLOTS, max_catego
     model = index_categorical_features("features", "indexed", max_categories).fit(vectors)
     rows = [(int(slot), float(value), int(index))
             for slot, mapping in model.categoryMaps.items() for value, index in mapping.items()]
-    return df.sparkSession.createDataFrame(rows, "slot int, value double, category int")
+    return literal_table(df.sparkSession, rows, "slot int, value double, category int")
 
 
 def categorical_slot_index_query(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +259,7 @@ def sentiment_classifier(tweets: DataFrame, model_path: str, positive: str = "ne
 def _missing_cells(spark: SparkSession, scored: DataFrame) -> DataFrame:
     """Zero cells for the full true/false grid, whatever labels the test rows hold."""
     grid = [(a, p, 0) for a in ("true", "false") for p in ("true", "false")]
-    return spark.createDataFrame(grid, "actual string, predicted string, n bigint")
+    return literal_table(spark, grid, "actual string, predicted string, n bigint")
 
 
 def score_text_stream(stream: DataFrame, model_path: str, out: str, checkpoint: str,

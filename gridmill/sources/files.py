@@ -7,9 +7,10 @@ Paths may be any Hadoop URI (local, HDFS, object stores).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -111,8 +112,31 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     return reader.load(path)
 
 
+def _literal(value, dtype: T.DataType):
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.ArrayType):
+        return F.array(*[_literal(v, dtype.elementType) for v in value]).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
+    """A small table of literal rows (lookup charts, stop lists, model summaries).
+
+    The rows become constants of the plan itself, expanded by ``inline`` on
+    one generated row, so the table needs no data shipped from Python and
+    joins or unions with other tables like any scan.
+    """
+    struct = schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)
+    row_type = T.StructType([T.StructField(f.name, f.dataType, True) for f in struct.fields])
+    items = [F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(row, struct.fields)])
+             for row in rows]
+    array = F.array(*items).cast(T.ArrayType(row_type)) if items else F.array().cast(T.ArrayType(row_type))
+    return spark.range(1).select(F.inline(array))
+
+
 def from_values(spark: SparkSession, values: Iterable, dtype: T.DataType | str = "string",
                 name: str = "value") -> DataFrame:
     """A one-column table built from a small in-memory list (stop lists, lookups)."""
     schema = f"{name} {dtype}" if isinstance(dtype, str) else T.StructType([T.StructField(name, dtype)])
-    return spark.createDataFrame([(v,) for v in values], schema)
+    return literal_table(spark, [(v,) for v in values], schema)
