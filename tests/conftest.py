@@ -18,6 +18,15 @@ def tables_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_root(tables_root):
+    """Small tables with nulls, repeated rows and repeated keys, when present beside the scale folders."""
+    path = f"{tables_root}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf001(tables_root):
     return f"{tables_root}/sf0.01"

@@ -11,17 +11,19 @@ from gridmill.sources.files import from_values, read_csv_header, read_json_multi
 from tests.oracle import assert_same_rows
 
 
-def test_listing_quarantine_and_preview_match_sql(spark, tables_root):
-    for root in (f"{tables_root}/sf0.01", f"{tables_root}/odd"):
-        assert_same_rows(listings.listing_date_quarantine_query(spark, root), root,
-                         listings.LISTING_DATE_QUARANTINE_SQL)
-        assert_same_rows(listings.preview_listings_query(spark, root), root, listings.PREVIEW_LISTINGS_SQL)
-
-
-def test_comment_text_by_person_matches_sql(spark, tables_root):
-    for root in (f"{tables_root}/sf0.01", f"{tables_root}/odd"):
-        assert_same_rows(comments.comment_text_by_person_query(spark, root), root,
-                         comments.COMMENT_TEXT_BY_PERSON_SQL)
+@pytest.mark.parametrize("tables", ["sf001", "odd_root"])
+def test_listing_quarantine_and_preview_match_sql(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    assert_same_rows(listings.listing_date_quarantine_query(spark, root), root,
+                     listings.LISTING_DATE_QUARANTINE_SQL)
+    assert_same_rows(listings.preview_listings_query(spark, root), root, listings.PREVIEW_LISTINGS_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_root"])
+def test_comment_text_by_person_matches_sql(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    assert_same_rows(comments.comment_text_by_person_query(spark, root), root,
+                     comments.COMMENT_TEXT_BY_PERSON_SQL)
 
 
 def _write(path, text):

@@ -20,16 +20,16 @@ def test_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_copies_match_sql(spark, tables_root, which):
-    root = f"{tables_root}/sf0.001" if which == "sf0001" else f"{tables_root}/odd"
+@pytest.mark.parametrize("tables", ["sf0001", "odd_root"])
+def test_copies_match_sql(spark, request, tables):
+    root = request.getfixturevalue(tables)
     copies = retail.customer_spend_copies_query(spark, root)
     counted = copies.groupBy(*copies.columns).count()
     assert_same_rows(counted, root, retail.CUSTOMER_SPEND_COPY_COUNTS_SQL)
 
 
-def test_spend_on_odd_tables(spark, tables_root):
-    root = f"{tables_root}/odd"
+def test_spend_on_odd_tables(spark, odd_root):
+    root = odd_root
     assert_same_rows(retail.customer_spend_query(spark, root), root, retail.CUSTOMER_SPEND_SQL)
     assert_same_rows(retail.orphan_purchases_query(spark, root), root, retail.ORPHAN_PURCHASES_SQL)
 

@@ -25,8 +25,8 @@ def test_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
 
 
-def test_odd_tables(spark, tables_root):
-    root = f"{tables_root}/odd"
+def test_odd_tables(spark, odd_root):
+    root = odd_root
     assert_same_rows(tweets.crowd_gold_confusion_query(spark, root), root, tweets.CROWD_GOLD_CONFUSION_SQL)
     assert_same_rows(tweets.tweet_clean_tokens_query(spark, root), root, tweets.TWEET_CLEAN_TOKENS_SQL)
 
