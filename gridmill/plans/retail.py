@@ -158,6 +158,7 @@ def approx_product_reach(purchases: DataFrame, rsd: float | None = None) -> Data
 
 
 def prefix_product_names(products: DataFrame, prefix: str = "word: ") -> DataFrame:
+    """Every product name as ``prefix + name`` beside its product id; a null name stays null."""
     from gridmill.operators.mapping import prefix_values
     return prefix_values(products, "product_name", prefix, name="labelled", keep=["product_id"])
 

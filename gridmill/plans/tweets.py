@@ -45,18 +45,22 @@ def label_index(df: DataFrame, col: str) -> DataFrame:
 
 
 def gold_checked(tweets: DataFrame) -> DataFrame:
+    """Tweets whose sentiment was also labelled by a trusted (gold) judge."""
     return tweets.filter(F.col("airline_sentiment_gold").isNotNull())
 
 
 def crowd_gold_confusion(tweets: DataFrame) -> DataFrame:
+    """Counts of crowd labels against gold labels on the gold-checked tweets, zero cells included."""
     return confusion_matrix(gold_checked(tweets), "airline_sentiment_gold", "airline_sentiment")
 
 
 def crowd_gold_accuracy(tweets: DataFrame) -> DataFrame:
+    """Share of gold-checked tweets whose crowd label equals the gold label, and the error rate."""
     return classification_accuracy(gold_checked(tweets), "airline_sentiment_gold", "airline_sentiment")
 
 
 def crowd_gold_false_positive_rate(tweets: DataFrame) -> DataFrame:
+    """Per label: the share of gold-checked tweets of other labels that the crowd wrongly gave it."""
     return false_positive_rate(gold_checked(tweets), "airline_sentiment_gold", "airline_sentiment")
 
 

@@ -241,3 +241,13 @@ def test_written_table_partitions_and_kafka_payload(spark, scratch):
     payload = kafka_payload(df, "v", key_col="k")
     assert payload.columns == ["key", "value"] and rows(payload) == [("1", "a"), ("2", "b")]
     assert kafka_payload(df, "v").columns == ["value"]
+
+
+def test_job_runner_lists_and_runs_a_job(spark, sf0001, scratch, capsys):
+    from gridmill import run
+    assert {"customer_spend", "tweet_term_weights", "log_level_counts"} <= set(run.jobs())
+    assert run.main(["--list"]) == 0
+    assert "customer_spend: " in capsys.readouterr().out
+    assert run.main(["customer_spend", sf0001, f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").columns == [
+        "first_name", "product_name", "number_of_purchases", "most_exp_purchase", "total_spent"]
