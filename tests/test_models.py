@@ -249,3 +249,18 @@ def test_harmonize_sources_keeps_rows_and_fills_nulls(spark):
     ], schema)
     assert out.schema == schema
     assert sorted(map(tuple, out.collect()), key=str) == [("a", 1.0, 1.5), ("a", 1.0, 1.5), ("b", None, None)]
+
+
+def test_stream_scoring_restart_scores_each_row_once(spark, sf0001, scratch):
+    from gridmill.models.persistence import load_model
+    from gridmill.plans import streams
+    tweets = read_table(spark, sf0001, "tweets")
+    run = modeling.sentiment_classifier(tweets, f"{scratch}/model")
+    out, ckpt = f"{scratch}/scored", f"{scratch}/ckpt"
+    first = modeling.score_text_stream(streams.table_stream(spark, sf0001, "tweets"), run.model_path, out, ckpt)
+    n = first.count()
+    again = modeling.score_text_stream(streams.table_stream(spark, sf0001, "tweets"), run.model_path, out, ckpt)
+    assert n == tweets.count() == again.count()
+    assert again.select("unit_id").distinct().count() == n
+    batch = load_model(run.model_path).transform(tweets).select("unit_id", "predicted_label")
+    assert again.exceptAll(batch).count() == 0
