@@ -55,3 +55,31 @@ def test_log_dedup_shuffles_no_payload(spark, sf001):
     feeding = next(line for line in lines[at + 1:] if "Aggregate" in line)
     assert "output=[topic#" in feeding
     assert "value#" not in feeding and "key#" not in feeding
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+PAIRWISE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def test_every_table_job_stays_in_the_jvm_and_never_pairs_rows(spark, sf0001):
+    from gridmill import run
+    for name, job in run.jobs().items():
+        plan = planned(job(spark, sf0001))
+        assert not any(node in plan for node in PAIRWISE_NODES), name
+        python = [node for node in PYTHON_NODES if node in plan]
+        # The per-partition annotator is the one job meant to run Python, over Arrow batches.
+        assert python == (["MapInPandas"] if name == "partition_resource_tagging" else []), name
+
+
+def test_top_k_plans_as_take_ordered(spark, sf001):
+    from gridmill.plans import words
+    from gridmill.sources.files import from_values
+    lines = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("text AS value")
+    assert "TakeOrderedAndProject" in planned(words.word_frequency(lines))
+    assert "TakeOrderedAndProject" in planned(tweets.approx_top_terms_query(spark, sf001))
+
+
+def test_null_text_gives_no_tokens(spark):
+    from gridmill.operators.mapping import explode_words
+    df = spark.createDataFrame([(1, None), (2, ""), (3, " a ")], "id int, t string")
+    assert sorted(tuple(r) for r in explode_words(df, "t", keep=["id"]).collect()) == [(3, "a")]
