@@ -264,3 +264,25 @@ def test_stream_scoring_restart_scores_each_row_once(spark, sf0001, scratch):
     assert again.select("unit_id").distinct().count() == n
     batch = load_model(run.model_path).transform(tweets).select("unit_id", "predicted_label")
     assert again.exceptAll(batch).count() == 0
+
+
+def test_forest_recovers_planted_signal_and_reloads_identically(spark, scratch):
+    from pyspark.ml.linalg import Vectors
+    from gridmill.models.classification import fit_random_forest
+    from gridmill.models.persistence import load_model, persist_model
+    rng = np.random.default_rng(9)
+    rows = []
+    for _ in range(600):
+        x = rng.uniform(0, 1, 5)
+        label = 7.0 if x[0] > 0.6 else (3.0 if x[1] > 0.5 else 1.0)  # made-up labels planted in two slots
+        rows.append((label, Vectors.dense(x.tolist())))
+    df = spark.createDataFrame(rows, ["label", "features"])
+    train, test = train_test_split(df, (0.7, 0.3), 42)
+    model = fit_random_forest(df, train, "label", "features", num_trees=10)
+    persist_model(model, f"{scratch}/forest")
+    reloaded = load_model(f"{scratch}/forest")
+    before = model.transform(test).select("label", F.col("predicted_label").alias("p"))
+    after = reloaded.transform(test).select(F.col("predicted_label").alias("p"))
+    assert [r.p for r in before.collect()] == [r.p for r in after.collect()]
+    accuracy = before.select(F.avg((F.col("label").cast("double") == F.col("p").cast("double")).cast("double"))).first()[0]
+    assert accuracy > 0.9
