@@ -148,8 +148,9 @@ def test_tweet_ingest_drops_malformed(spark, scratch):
 
 
 def test_grade_report_bands(spark):
-    students = spark.createDataFrame([(1, 3.0), (2, 3.5), (3, 4.0), (4, 1.0), (5, 2.0), (6, 4.5), (3, 4.0)],
-                                     "student_id long, gpa double")
+    # A grade average of exactly 3.0 is outside the band; the all-null row matches nothing.
+    students = spark.createDataFrame([(1, 3.0), (2, 3.5), (3, 4.0), (4, 1.0), (5, 2.0), (6, 4.5), (3, 4.0),
+                                      (None, None)], "student_id long, gpa double")
     got = sorted((r.student_id, r.letter_grade) for r in
                  grades.grade_report(students, grades.grade_chart(spark)).collect())
     assert got == [(2, "B+"), (3, "A"), (3, "A"), (4, "F")]
