@@ -191,9 +191,10 @@ def top_spenders_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_purchases_query(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined purchases; purchase times are reported as timestamps in the session time zone."""
     shoppers, purchases, products = _tables(spark, root, "shoppers", "purchases", "products")
     _, rejected = quarantine_purchases(purchases, shoppers, products, work_path(spark, "quarantine", "purchases"))
-    return rejected
+    return rejected.withColumn("purchased_at", F.col("purchased_at").cast("timestamp"))
 
 
 def exclude_listed_names_query(spark: SparkSession, root: str, ignore_case: bool = False) -> DataFrame:

@@ -3,9 +3,10 @@
 Reading with a declared schema skips inference and fixes the column types a job
 relies on, whatever the files happen to contain.
 
-Event times are stored without a zone; they are declared as ``timestamp`` and so
-read as instants in the session time zone (UTC by default in ``build_session``),
-which keeps their wall-clock values and lets streams put watermarks on them.
+Event times are stored without a zone and declared as ``timestamp_ntz``: they
+stay wall-clock values whatever the session time zone, so calendar days and
+orderings never shift.  Reports that present them as ``timestamp`` cast at the
+end, in the session time zone.
 """
 
 from pyspark.sql import types as T
@@ -28,7 +29,7 @@ PRODUCTS = T.StructType([
 PURCHASES = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("product_id", T.LongType()),
-    T.StructField("purchased_at", T.TimestampType()),
+    T.StructField("purchased_at", T.TimestampNTZType()),
 ])
 
 NAME_COMMENTS = T.StructType([
@@ -64,7 +65,7 @@ TWEETS = T.StructType([
 STOCK_TICKS = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("value", T.FloatType()),
-    T.StructField("received_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampNTZType()),
 ])
 
 # The two columns a tick file stream declares.
@@ -79,7 +80,7 @@ TOPIC_RECORDS = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
-    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
 ])
 
 HOUSES = T.StructType([

@@ -80,7 +80,7 @@ def test_level_of_lines_without_colon(spark):
         [("app-logs", 0, 1, None, b"ERROR: disk", None), ("app-logs", 0, 1, None, b"ERROR: disk", None),
          ("app-logs", 0, 2, None, b"no colon here", None), ("app-logs", 0, 3, None, b"warn:a:b", None),
          ("app-logs", 0, 4, None, None, None), ("chatter", 0, 5, None, b"x", None)],
-        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp_ntz")
     got = {r.level: r.lines for r in topics.log_level_counts(df).collect()}
     assert got == {"ERROR": 1, "no colon here": 1, "warn": 1}
 
@@ -88,7 +88,7 @@ def test_level_of_lines_without_colon(spark):
 def test_invalid_utf8_becomes_replacement(spark):
     # Made-up bytes that are not valid UTF-8.
     df = spark.createDataFrame([("chatter", 0, 1, None, b"ok \xff\xfe end", None)],
-                               "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+                               "topic string, partition int, offset long, key binary, value binary, timestamp timestamp_ntz")
     assert topics.republish_payload(df).first().value == b"ok \xff\xfe end".decode("utf-8", "replace")
 
 
@@ -98,7 +98,7 @@ def test_count_ticks_and_roots(spark, sf001):
 
 
 def test_count_ticks_empty(spark):
-    empty = spark.createDataFrame([], "date string, value float, received_at timestamp")
+    empty = spark.createDataFrame([], "date string, value float, received_at timestamp_ntz")
     assert ticks.count_ticks(empty).first().rows == 0
 
 
@@ -121,3 +121,22 @@ def test_tick_quantiles_rank_bounds(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vs) if v == est]
             assert ranks, "estimate must be an actual value"
             assert min(abs(r - target) for r in ranks) <= tol
+
+
+def test_event_times_do_not_shift_with_the_session_time_zone(spark, sf001):
+    import duckdb
+    from pyspark.sql import functions as F
+    utc_days = {r.day: r.distinct_words for r in topics.approx_distinct_words_query(spark, sf001).collect()}
+    stored = {tuple(r[:3]): r[3] for r in duckdb.sql(
+        f"SELECT topic, \"partition\", \"offset\", strftime(\"timestamp\", '%Y-%m-%d %H:%M:%S.%f') "
+        f"FROM read_parquet('{sf001}/topic_records.parquet')").fetchall()}
+    key = "spark.sql.session.timeZone"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "America/Los_Angeles")
+    try:
+        assert {r.day: r.distinct_words for r in topics.approx_distinct_words_query(spark, sf001).collect()} == utc_days
+        shown = topics.topic_records_dedup_query(spark, sf001).select(
+            "topic", "partition", "offset", F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t"))
+        assert {(r.topic, r.partition, r.offset): r.t for r in shown.collect()} == stored
+    finally:
+        spark.conf.set(key, previous)
