@@ -55,9 +55,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     and Spark plans a shuffle join; adaptive execution may still broadcast it
     if its measured shuffle output turns out small.
     """
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                   max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` is within both broadcast limits, measured in one pass over it."""
     measured = df.agg(F.count(F.lit(1)).alias("rows"), data_bytes(df).alias("bytes")).first()
-    small = measured["rows"] <= max_rows and (measured["bytes"] or 0) <= max_bytes
-    return F.broadcast(df) if small else df
+    return measured["rows"] <= max_rows and (measured["bytes"] or 0) <= max_bytes
 
 
 def select_columns(df: DataFrame, *cols) -> DataFrame:

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.scalars import cents, from_cents
 from gridmill.operators.aggregate import distinct_count
-from gridmill.operators.relational import bounded_broadcast, filter_not_in, top_k
+from gridmill.operators.relational import (
+    BROADCAST_BYTE_LIMIT,
+    bounded_broadcast,
+    filter_not_in,
+    fits_broadcast,
+    top_k,
+)
 from gridmill.operators.setops import replicate_rows
 from gridmill.sources.sinks import write_table
 from gridmill.sources.tables import read_table
@@ -41,17 +47,31 @@ def priced_counts(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def customer_spend(shoppers: DataFrame, purchases: DataFrame, products: DataFrame,
-                   keys: Sequence[str] = ("first_name", "product_name")) -> DataFrame:
+                   keys: Sequence[str] = ("first_name", "product_name"),
+                   broadcast_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Per shopper attribute and product attribute: purchases, highest price and total spent.
 
     Every purchase joins its shopper and product; null or unknown ids drop out.
     Groups use the values as stored, so shoppers sharing a first name merge.
     ``number_of_purchases`` counts joined rows with a non-null product name,
     ``most_exp_purchase`` is the highest price, ``total_spent`` the exact sum.
+
+    When the shopper columns measure within the broadcast limits, both lookups
+    are broadcast and each task joins and partially aggregates its purchases
+    itself: one shuffle in all.  Otherwise purchases are first counted per
+    (customer_id, product_id), so the shuffle join with the shoppers moves at
+    most one row per pair, however hot a shopper is.
     """
-    joined = (priced_counts(purchases, products)
-              .join(shoppers.select("customer_id", *[k for k in keys if k in shoppers.columns]),
-                    "customer_id", "inner"))
+    people = shoppers.select("customer_id", *[k for k in keys if k in shoppers.columns])
+    if fits_broadcast(people, max_bytes=broadcast_bytes):
+        catalogue = bounded_broadcast(products.select(
+            "product_id", "product_name", "product_price", cents("product_price").alias("price_cents")))
+        joined = (purchases.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+                  .select("customer_id", "product_id", F.lit(1).cast("long").alias("n"))
+                  .join(catalogue, "product_id", "inner")
+                  .join(F.broadcast(people), "customer_id", "inner"))
+    else:
+        joined = priced_counts(purchases, products).join(people, "customer_id", "inner")
     return (joined.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("product_name").isNotNull(), F.col("n"))), F.lit(0))
         .cast("long").alias("number_of_purchases"),
@@ -79,11 +99,18 @@ def product_revenue(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def top_spenders(shoppers: DataFrame, purchases: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` shoppers with the highest total spend, ties by smaller customer_id, ranked 1..k."""
-    per_customer = (priced_counts(purchases, products)
+    """The ``k`` shoppers with the highest total spend, ties by smaller customer_id, ranked 1..k.
+
+    Purchases are priced map-side against the broadcast catalogue and summed per
+    shopper in one shuffle (partial sums per task, so a hot shopper costs one row
+    per task); the shopper join then reuses that partitioning by customer_id.
+    """
+    catalogue = bounded_broadcast(products.select("product_id", cents("product_price").alias("price_cents")))
+    valid = purchases.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    per_customer = (valid.select("customer_id", "product_id").join(catalogue, "product_id", "inner")
                     .groupBy("customer_id")
-                    .agg(F.sum("n").alias("purchases"),
-                         F.coalesce(F.sum(F.col("n") * F.col("price_cents")), F.lit(0)).alias("spent_cents")))
+                    .agg(F.count(F.lit(1)).alias("purchases"),
+                         F.coalesce(F.sum("price_cents"), F.lit(0)).alias("spent_cents")))
     named = per_customer.join(shoppers.select("customer_id", "last_name", "first_name"), "customer_id", "inner")
     best = top_k(named, "spent_cents", k, tie_break=[F.asc("customer_id")])
     from pyspark.sql import Window

@@ -16,13 +16,21 @@ def planned(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_spend_pre_aggregates_purchases_before_joining(spark, sf001):
+def test_spend_shuffles_once_when_lookups_broadcast(spark, sf001):
     plan = planned(retail.customer_spend_query(spark, sf001))
-    first_join = min(plan.find("BroadcastHashJoin") if "BroadcastHashJoin" in plan else len(plan),
-                     plan.find("SortMergeJoin") if "SortMergeJoin" in plan else len(plan))
-    # The plan string lists operators top-down: the per-(customer, product) count sits below the joins.
-    partial = plan.find("keys=[customer_id", first_join)
-    assert partial > first_join
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "first_name" in exchanges[0] and "product_name" in exchanges[0]
+    assert "partial_sum" in plan.split(exchanges[0])[1]
+
+
+def test_spend_pre_aggregates_before_a_shuffle_join(spark, sf001):
+    shoppers, purchases, products = (spark.read.parquet(f"{sf001}/{t}.parquet")
+                                     for t in ("shoppers", "purchases", "products"))
+    plan = planned(retail.customer_spend(shoppers, purchases, products, broadcast_bytes=0))
+    join = plan.find("Join")
+    # The plan string lists operators top-down: the per-(customer, product) count sits below the join.
+    partial = plan.find("keys=[customer_id", join)
+    assert join >= 0 and partial > join
     assert "partial_count(1)" in plan[partial:]
 
 

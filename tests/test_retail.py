@@ -114,3 +114,12 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark):
     assert planned_broadcast(bounded_broadcast(small))
     assert not planned_broadcast(bounded_broadcast(small, max_rows=1))
     assert not planned_broadcast(bounded_broadcast(small, max_bytes=10))
+
+
+def test_spend_plans_agree(spark, sf001):
+    shoppers, purchases, products = (spark.read.parquet(f"{sf001}/{t}.parquet")
+                                     for t in ("shoppers", "purchases", "products"))
+    broadcast = retail.customer_spend(shoppers, purchases, products)
+    shuffled = retail.customer_spend(shoppers, purchases, products, broadcast_bytes=0)
+    assert "Exchange hashpartitioning(customer_id" in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
