@@ -10,6 +10,8 @@ The package is organised by what a piece of code does:
 * ``streaming`` - Structured Streaming sources, stateful aggregates and sinks.
 * ``plans``     - end-to-end jobs composed from the above, each with a
                   ``*_query(spark, root)`` entry point over a folder of tables.
+* ``run``       - a command-line runner that writes any of those jobs' results
+                  as parquet (``python -m gridmill.run --list``).
 
 Everything is expressed with the DataFrame API so Catalyst plans it and the work
 runs on the executors; only model-sized values ever reach the driver.

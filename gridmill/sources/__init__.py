@@ -2,6 +2,7 @@
 
 from gridmill.sources.files import (
     from_values,
+    literal_table,
     read_csv_dialect,
     read_csv_drop_malformed,
     read_csv_header,
