@@ -46,8 +46,19 @@ def data_bytes(df: DataFrame) -> Column:
     return F.sum(total + F.lit(8))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+def broadcast_limits(df: DataFrame) -> tuple[int, int]:
+    """The (rows, bytes) limits for broadcasting, from the session when set there.
+
+    ``spark.gridmill.broadcast.maxRows`` and ``spark.gridmill.broadcast.maxBytes``
+    let a cluster tune the limits to its executor memory without code changes.
+    """
+    conf = df.sparkSession.conf
+    rows = conf.get("spark.gridmill.broadcast.maxRows", None)
+    size = conf.get("spark.gridmill.broadcast.maxBytes", None)
+    return (int(rows) if rows else BROADCAST_ROW_LIMIT, int(size) if size else BROADCAST_BYTE_LIMIT)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after measuring that it is small enough.
 
     One aggregate counts the rows and sums their data size in a single pass
@@ -58,9 +69,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                   max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """Whether ``df`` is within both broadcast limits, measured in one pass over it."""
+def fits_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
+    """Whether ``df`` is within both broadcast limits, measured in one pass over it.
+
+    Limits not given come from :func:`broadcast_limits`.
+    """
+    default_rows, default_bytes = broadcast_limits(df)
+    max_rows = default_rows if max_rows is None else max_rows
+    max_bytes = default_bytes if max_bytes is None else max_bytes
     measured = df.agg(F.count(F.lit(1)).alias("rows"), data_bytes(df).alias("bytes")).first()
     return measured["rows"] <= max_rows and (measured["bytes"] or 0) <= max_bytes
 

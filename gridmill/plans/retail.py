@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from gridmill.functions.scalars import cents, from_cents
 from gridmill.operators.aggregate import distinct_count
 from gridmill.operators.relational import (
-    BROADCAST_BYTE_LIMIT,
     bounded_broadcast,
     filter_not_in,
     fits_broadcast,
@@ -48,7 +47,7 @@ def priced_counts(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_spend(shoppers: DataFrame, purchases: DataFrame, products: DataFrame,
                    keys: Sequence[str] = ("first_name", "product_name"),
-                   broadcast_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+                   broadcast_bytes: int | None = None) -> DataFrame:
     """Per shopper attribute and product attribute: purchases, highest price and total spent.
 
     Every purchase joins its shopper and product; null or unknown ids drop out.

@@ -123,3 +123,15 @@ def test_spend_plans_agree(spark, sf001):
     shuffled = retail.customer_spend(shoppers, purchases, products, broadcast_bytes=0)
     assert "Exchange hashpartitioning(customer_id" in shuffled._jdf.queryExecution().executedPlan().toString()
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_broadcast_limits_follow_session_settings(spark):
+    from gridmill.operators.relational import BROADCAST_ROW_LIMIT, broadcast_limits, fits_broadcast
+    small = spark.createDataFrame([(1, "ab"), (2, "cd")], "k long, s string")
+    assert broadcast_limits(small)[0] == BROADCAST_ROW_LIMIT and fits_broadcast(small)
+    spark.conf.set("spark.gridmill.broadcast.maxRows", "1")
+    try:
+        assert broadcast_limits(small)[0] == 1 and not fits_broadcast(small)
+    finally:
+        spark.conf.unset("spark.gridmill.broadcast.maxRows")
+    assert fits_broadcast(small)
