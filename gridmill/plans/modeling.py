@@ -29,6 +29,7 @@ from gridmill.models.clustering import customer_segments, segment_cost
 from gridmill.models.features import assembler, index_categorical_features, train_test_split
 from gridmill.models.metrics import classification_accuracy, confusion_matrix, false_positive_rate
 from gridmill.models.persistence import load_model, persist_model
+from gridmill.models.pipelines import score_table
 from gridmill.models.regression import fit_linear_regression, r2_score, regression_summary
 from gridmill.models.text_features import english_stop_words
 from gridmill.operators.relational import drop_nulls
@@ -183,7 +184,7 @@ def score_vectors(model_path: str, scenarios: DataFrame, id_col: str, vector_col
     complete = F.col(vector_col).isNotNull() & ~F.exists(F.col(vector_col), lambda v: v.isNull())
     tagged = scenarios.select(id_col, vector_col, complete.alias("_complete"))
     features = tagged.filter("_complete").select(id_col, array_to_vector(F.col(vector_col)).alias("features"))
-    scored = model.transform(features).select(
+    scored = score_table(model, features).select(
         id_col, F.col("predicted_label").cast("double").cast("int").alias("predicted_label"))
     unscored = tagged.filter(~F.col("_complete")).select(id_col, F.lit(None).cast("int").alias("predicted_label"))
     return scored.unionByName(unscored)
