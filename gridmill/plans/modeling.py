@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, IDF, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from gridmill.models.metrics import classification_accuracy, confusion_matrix, f
 from gridmill.models.persistence import load_model, persist_model
 from gridmill.models.pipelines import score_table
 from gridmill.models.regression import fit_linear_regression, r2_score, regression_summary
-from gridmill.models.text_features import english_stop_words
+from gridmill.models.text_features import english_stop_words, tfidf_stages
 from gridmill.operators.relational import drop_nulls
 from gridmill.session import work_path
 from gridmill.sources.files import literal_table, read_libsvm
@@ -241,8 +241,7 @@ def sentiment_classifier(tweets: DataFrame, model_path: str, positive: str = "ne
     kept = spark.read.parquet(prepared_path)
     labels = index_label_column(kept, "label_text")
     train, test = train_test_split(kept, (train_share, 1 - train_share), seed, key="unit_id")
-    features = [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-                IDF(inputCol="tf", outputCol="features")]
+    features = tfidf_stages("tokens", "features", num_features)
     tree = fit_decision_tree(train, labels, "features", pre_stages=features, seed=seed)
     model = PipelineModel(stages=[*prep.stages, *tree.stages])
     persist_model(model, model_path, overwrite=True)

@@ -40,17 +40,6 @@ def flat_mapping(city: str = "Philadelphia", prefix: str = "phil_") -> dict[str,
     }
 
 
-def nested_parks(nested: DataFrame, city: str = "Durham") -> DataFrame:
-    """The nested register mapped to the shared park columns."""
-    return nested.select(*[c.alias(n) for n, c in nested_mapping(city).items()])
-
-
-def flat_parks(flat: DataFrame, city: str = "Philadelphia", prefix: str = "phil_") -> DataFrame:
-    """Rows of the flat register whose land use mentions 'park' (any case), mapped to the shared columns."""
-    return filter_like(flat, "use_", "%park%", ignore_case=True).select(
-        *[c.alias(n) for n, c in flat_mapping(city, prefix).items()])
-
-
 def harmonize_parks(nested: DataFrame, flat: DataFrame) -> DataFrame:
     """Both registers in the nine-column park schema, unioned by name; every row kept.
 

@@ -8,7 +8,6 @@ session leaves that setting empty, as in a local test run.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,12 +68,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path below the shared root for one run of one job."""
     name = "/".join(p.strip("/") for p in parts if p)
     return f"{shared_root(spark)}/gridmill/{name}/{uuid.uuid4().hex}"
-
-
-def local_dir(path: str) -> str | None:
-    """The local filesystem folder behind ``path``, when it is a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
