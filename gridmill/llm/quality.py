@@ -71,9 +71,11 @@ def measured(documents: DataFrame) -> DataFrame:
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
 
 
-def cascade_order(measured_rows: DataFrame, rules: dict[str, str], sample: int = 2000) -> list[str]:
-    """Rule names by rejections per second on a sample of ``sample`` rows, best first."""
-    rows = measured_rows.limit(sample).cache()
+def cascade_order(documents: DataFrame, rules: dict[str, str], sample: int = 2000) -> list[str]:
+    """Rule names by rejections per second on the first ``sample`` documents that tasks return, best first."""
+    texts = documents.select(F.col("text").cast("string"))
+    few = documents.sparkSession.createDataFrame(texts.take(sample), texts.schema).withColumn("doc_id", F.lit(0))
+    rows = measured(few).cache()
     total, worth = rows.count(), {}
     for name, rule in rules.items():
         begun = time.perf_counter()
@@ -96,7 +98,7 @@ def quality_rules(documents: DataFrame, rules: dict[str, str] | None = None, sam
     """
     rules = RULES if rules is None else rules
     rows = measured(documents)
-    order = cascade_order(rows, rules, sample) if rules else []
+    order = cascade_order(documents, rules, sample) if rules else []
     stop = F.when(F.col("base_failed"), F.lit("base"))
     for name in order:  # a CASE stops at the first branch that holds
         stop = stop.when(F.expr(rules[name]), F.lit(name))

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from gridmill.llm.quality import RULES, cascade_order, measured, quality_rules
+from gridmill.llm.quality import RULES, cascade_order, quality_rules
 
 
 def plain(text):
@@ -42,4 +42,4 @@ def test_cascade_keeps_prose_and_every_order_agrees(spark):
     assert verdicts == {i: i < 20 for i in range(25)}
     back = dict(reversed(RULES.items()))
     assert {r.doc_id: r.kept for r in quality_rules(df, back, sample=3).collect()} == verdicts
-    assert sorted(cascade_order(measured(df), RULES)) == sorted(RULES)
+    assert sorted(cascade_order(df, RULES)) == sorted(RULES)
