@@ -64,7 +64,7 @@ def token_counts(documents: DataFrame, columns: dict[str, str]) -> DataFrame:
                             F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"))
 
 
-def flattened_targets(counted: DataFrame, columns: list[str], power: float = 0.7, most: int = 500) -> dict[str, dict[str, float]]:
+def flattened_targets(counted: DataFrame, columns: list[str], power: float = 0.9, most: int = 500) -> dict[str, dict[str, float]]:
     """Targets that lift small values: each value's share of tokens to a ``power`` below one.
 
     The ``most`` largest values of a column get targets of their own; all others
@@ -104,7 +104,7 @@ def draw(chance: Column, key: Column, seed: int = 17) -> Column:
 
 
 def sample_mix(documents: DataFrame, columns: dict[str, str], targets: dict[str, dict[str, float]] | None = None,
-               power: float = 0.7, seed: int = 17) -> DataFrame:
+               power: float = 0.9, seed: int = 17) -> DataFrame:
     """Decide for every document whether the mix takes it.
 
     ``columns`` names the marginals and the SQL expression of each over
@@ -120,7 +120,7 @@ def sample_mix(documents: DataFrame, columns: dict[str, str], targets: dict[str,
     return counted.withColumn("probability", mix.chance()).withColumn("sampled", draw(F.col("probability"), F.col("doc_id"), seed))
 
 
-def take_mix(documents: DataFrame, columns: dict[str, str], power: float = 0.7, seed: int = 17) -> DataFrame:
+def take_mix(documents: DataFrame, columns: dict[str, str], power: float = 0.9, seed: int = 17) -> DataFrame:
     """The rows of ``documents`` that :func:`sample_mix` takes with default targets, with their own columns only."""
     path = work_path(documents.sparkSession, "token_counts")
     token_counts(documents, columns).write.parquet(path)

@@ -21,7 +21,7 @@ OVERHEAD = 16
 #: Dimensions by name: whole numbers from 0 to 2**22 over ``text``.  Equal texts have equal values.
 TEXT_DIMENSIONS = {
     "length": "10000 * log2(1 + octet_length(text))",
-    "accents": "4000000 * (octet_length(text) - char_length(text)) / (1 + octet_length(text))",
+    "accents": "4e6 * (octet_length(text) - char_length(text)) / (1 + octet_length(text))",
     "lines": "10000 * log2(1 + regexp_count(text, '\\n'))",
 }
 _BINS = 1 << 16

@@ -35,5 +35,5 @@ def test_sample_meets_targets_and_odd_rows_are_kept_apart(spark):
         assert all(abs(share[v] - s) < 0.03 for v, s in shares.items())
     flat = sample_mix(df, COLUMNS).toPandas()
     web = lambda t: t[t.source == "web"].n_tokens.sum() / t.n_tokens.sum()
-    assert web(flat[flat.sampled]) < web(flat) - 0.02
+    assert web(flat[flat.sampled]) < web(flat) - 0.01
     assert sample_mix(df.limit(0), COLUMNS).count() == 0

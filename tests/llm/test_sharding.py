@@ -9,7 +9,7 @@ from gridmill.llm.sharding import assign_shards
 def test_shards_are_even_and_gapless(spark):
     rng = random.Random(9)
     rows = [(i, "é" * rng.randint(0, 40) + "x\n" * rng.randint(1, 400), "x") for i in range(4000)]
-    rows += [(5000 + i, "copied text " * 30, "x") for i in range(900)] + [(None, None, "x"), (7, "", "x"), (7, "", "x"), (9999, "y" * 60_000, "x")]
+    rows += [(5000 + i, "copied text " * 30, "x") for i in range(900)] + [(None, None, "x"), (7, "", "x"), (7, "", "x"), (9999, "é" * 30_000, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, shard string").repartition(6)
     got = assign_shards(df, 12).collect()
     assert len(got) == len(rows)
