@@ -191,9 +191,9 @@ def train(labelled: DataFrame, sample: int = 1200, passes: int = 4, seed: int =
         return Model([], *[np.zeros((0, 0))] * 6)
     k, rng = len(labels), np.random.default_rng(seed)
     each = max(1, sample // k)
-    chance = F.coalesce(*[F.when(F.col("lang") == label, F.lit(min(1.0, 3 * each / n))) for label, n in counts.items()])
+    chance = F.coalesce(*[F.when(F.col("lang") == label, F.lit(min(1.0, 2 * each / n))) for label, n in counts.items()])
     drawn = (labelled.withColumn("draw", F.xxhash64("text")).filter(F.pmod("draw", F.lit(1 << 20)) < chance * (1 << 20))
-             .distinct().orderBy("draw", "text", "lang").limit(6 * sample).collect())
+             .distinct().orderBy("draw", "text", "lang").limit(3 * sample).collect())
     rows = [r for label in labels for r in [r for r in drawn if r.lang == label][:each]]
     model = Model(labels, *(np.zeros((k, n), dtype=np.float32) for n in (TRIGRAMS, AFFIXES, AFFIXES)), _lexicon(labelled, labels),
                   np.full(k, 0.5), np.where(np.eye(k, dtype=bool), 3.0, 0.0))
