@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmill.functions.scalars import day_year_label, parse_date
-from gridmill.functions.text import java_trim
 from gridmill.operators.mapping import conform_records
 from gridmill.operators.relational import preview_rows
 from gridmill.sources import schemas
-from gridmill.sources.files import read_csv_inferred
+from gridmill.sources.files import read_csv_inferred, read_csv_schema
 from gridmill.sources.sinks import write_table
 from gridmill.sources.tables import read_table
 from gridmill.session import work_path
@@ -28,14 +28,21 @@ def listing_report(listings: DataFrame, date_format: str = DATE_FORMAT) -> DataF
 
 
 def listing_report_from_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read ``sep``-separated header CSV with inferred types and run :func:`listing_report`."""
-    return listing_report(read_csv_inferred(spark, path, sep=sep))
+    """Read ``sep``-separated header CSV and run :func:`listing_report`.
+
+    Number types are inferred.  Addresses and vacancy dates stay text whatever
+    they look like, so an address ``0012`` keeps its zeros and only dates in the
+    report's own format count.
+    """
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name.lower() in ("address", "vacant_by") else f.dataType)
+                           for f in read_csv_inferred(spark, path, sep=sep).schema])
+    return listing_report(read_csv_schema(spark, path, schema, sep=sep, escape='"'))
 
 
 def tag_listing_dates(houses: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Listings with the parsed date ``vacant_date`` and ``reason`` (null when the date is valid)."""
     parsed = parse_date("vacant_by", date_format)
-    reason = (F.when(F.col("vacant_by").isNull() | (java_trim(F.col("vacant_by")) == ""), F.lit("missing"))
+    reason = (F.when(F.col("vacant_by").isNull() | (F.trim(F.col("vacant_by")) == ""), F.lit("missing"))
               .when(parsed.isNull(), F.lit("unparsable")))
     return houses.select("*", parsed.alias("vacant_date"), reason.alias("reason"))
 

@@ -31,7 +31,7 @@ from gridmill.models.metrics import classification_accuracy, confusion_matrix, f
 from gridmill.models.persistence import load_model, persist_model
 from gridmill.models.pipelines import score_table
 from gridmill.models.regression import fit_linear_regression, r2_score, regression_summary
-from gridmill.models.text_features import english_stop_words, tfidf_stages
+from gridmill.models.text_features import clean_tokens, english_stop_words, tfidf_stages
 from gridmill.operators.relational import drop_nulls
 from gridmill.session import work_path
 from gridmill.sources.files import literal_table, read_libsvm
@@ -59,6 +59,24 @@ def sales_regression(df: DataFrame, label: str, feature: str, scenario: float =
         "slope double, intercept double, r2 double, rows bigint, what_if double")
 
 
+def sales_regression_drivers(df: DataFrame, label: str, scenario: dict[str, float]) -> tuple[DataFrame, DataFrame]:
+    """Least-squares fit of ``label`` on every column of ``scenario``, over the complete rows.
+
+    Returns one row with a coefficient per driver (``coef_<name>``), intercept, r2,
+    rows and ``what_if``, the prediction for the scenario; and the fitted value of
+    every training row.
+    """
+    drivers = list(scenario)
+    complete = drop_nulls(df.select(label, *drivers))
+    model = fit_linear_regression(complete, label, drivers)
+    s = regression_summary(model)
+    what_if = s["intercept"] + sum(c * scenario[d] for c, d in zip(s["coefficients"], drivers))
+    report = literal_table(
+        df.sparkSession, [(*map(float, s["coefficients"]), s["intercept"], s["r2"], s["rows"], float(what_if))],
+        ", ".join(f"coef_{d} double" for d in drivers) + ", intercept double, r2 double, rows bigint, what_if double")
+    return report, model.transform(complete).select(label, *drivers, F.col("prediction").alias("fitted"))
+
+
 def holdout_regression(df: DataFrame, label: str, features: Sequence[str], train_share: float = 0.7,
                        seed: int = 42) -> DataFrame:
     """Fit assembly + least squares on a seeded training split; score the held-out rows.
@@ -272,9 +290,12 @@ def score_text_stream(stream: DataFrame, model_path: str, out: str, checkpoint:
 
 
 def tweet_lemmas(tweets: DataFrame) -> DataFrame:
-    """Per tweet, the ordered lemmas of its cleaned all-letter words of 3+ letters."""
-    return SQLTransformer(statement=text_prep_statement("text", "lemmas")).transform(
-        tweets.select("unit_id", "text")).select("unit_id", "lemmas")
+    """Per tweet, the ordered lemmas of its cleaned all-letter words of 3+ letters.
+
+    The tweets themselves say which stems are words (see ``corpus_lexicon``).
+    """
+    tokens = tweets.select("unit_id", clean_tokens(F.col("text"), 3).alias("tokens"))
+    return lemma_rules.lemmatize_with_lexicon(tokens, "unit_id", "tokens", lemma_rules.corpus_lexicon(tokens, "tokens"))
 
 
 def tweet_lemmas_query(spark: SparkSession, root: str) -> DataFrame:

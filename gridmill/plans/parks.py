@@ -12,6 +12,10 @@ from gridmill.sources import schemas
 from gridmill.sources.files import read_csv_multiline, read_json_multiline
 
 
+# A plain decimal number; texts such as NaN or 1.5d are none.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def nested_mapping(city: str = "Durham") -> dict[str, F.Column]:
     """Shared park columns as expressions over the nested register."""
     return {
@@ -36,7 +40,7 @@ def flat_mapping(city: str = "Philadelphia", prefix: str = "phil_") -> dict[str,
         "address": F.col("address"),
         "has_playground": F.lit("UNKNOWN"),
         "zipcode": F.col("zipcode"),
-        "land_in_acres": F.col("acreage").try_cast("double"),
+        "land_in_acres": F.when(F.col("acreage").rlike(NUMBER), F.col("acreage").try_cast("double")),
     }
 
 

@@ -125,7 +125,9 @@ def tag_purchases(purchases: DataFrame, shoppers: DataFrame, products: DataFrame
 
     Checks in order: null_customer, null_product, unknown_customer, unknown_product.
     Rows with a null id are tagged without a lookup and never enter the joins:
-    in a shuffle join every null key would land on the same task.
+    in a shuffle join every null key would land on the same task.  Ids are unique
+    in both lookups; without a step that removes repeats, adaptive execution can
+    split the purchases of one busy shopper over many tasks.
     """
     with_ids = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
     missing = purchases.filter(~with_ids).select(
@@ -133,9 +135,9 @@ def tag_purchases(purchases: DataFrame, shoppers: DataFrame, products: DataFrame
         F.when(F.col("customer_id").isNull(), F.lit("null_customer")).otherwise(F.lit("null_product"))
         .alias("reason"))
     known_customers = bounded_broadcast(
-        shoppers.select("customer_id").distinct().withColumn("_known_customer", F.lit(True)))
+        shoppers.select("customer_id").withColumn("_known_customer", F.lit(True)))
     known_products = bounded_broadcast(
-        products.select("product_id").distinct().withColumn("_known_product", F.lit(True)))
+        products.select("product_id").withColumn("_known_product", F.lit(True)))
     looked_up = (purchases.filter(with_ids)
                  .join(known_customers, "customer_id", "left")
                  .join(known_products, "product_id", "left"))

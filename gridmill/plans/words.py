@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmill.functions.text import clean_line, split_words
 from gridmill.operators.relational import bounded_broadcast, join_anti, top_k
 from gridmill.sources.files import read_json_lines
 
+MESSAGE = T.StructType([T.StructField("text", T.StringType())])
+
 # The short stop list the prose and forum word counts use by default.
 DEFAULT_STOP_WORDS = ["a", "an", "and", "the", "of", "to", "in", "is", "it", "that"]
 
@@ -50,8 +53,8 @@ def top_terms(messages: DataFrame, stop_table: DataFrame, col: str = "text", k:
 
 
 def read_message_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """Messages as JSON Lines, one object per line."""
-    return read_json_lines(spark, path)
+    """Message bodies from JSON Lines, one object per line; the declared schema spares a pass over the files."""
+    return read_json_lines(spark, path, MESSAGE)
 
 
 def ranked(df: DataFrame, order) -> DataFrame:

@@ -47,16 +47,24 @@ def build_session(app_name: str = "gridmill", master: str | None = None,
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process, as in ``local[4]``."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset is a
-    fresh folder made and registered, so local runs behave like a cluster run.
+    Reads ``spark.checkpoint.dir`` from the session.  Where it is unset, a local
+    run gets a fresh folder; on a cluster this raises, because executors could
+    not read each other's files in a folder of one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not is_local(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="gridmill-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

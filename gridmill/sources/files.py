@@ -22,10 +22,12 @@ def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """CSV with a header line and types inferred from the values.
 
+    Quoted fields may hold separators, doubled quotes and line ends, so a file is
+    not split: keep large exports as many moderate files.
     Inference costs an extra pass over the files; prefer a declared schema for
     production-sized inputs.
     """
-    return spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+    return spark.read.csv(path, header=True, inferSchema=True, sep=sep, escape='"', multiLine=True)
 
 
 def read_csv_multiline(spark: SparkSession, path: str, sep: str = ",",
