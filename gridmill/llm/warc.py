@@ -9,6 +9,7 @@ history of every URL, in order across all archives.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
 
@@ -37,7 +38,10 @@ def sha1_base32(payload: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: Column | None = None, least_bytes: int = 0, archive_bytes: int = 16 << 20) -> None:
-    """Write each page as one WARC record below ``path``, in archives of about ``archive_bytes``.
+    """Write each page as one WARC record below ``path``, in gzip archives of about ``archive_bytes`` of payload.
+
+    Each task sorts and writes what the search for equal payloads has left with it,
+    so payloads are shuffled once at most.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the smallest
     ``page_id`` is a response and the others are revisits that refer to it and
@@ -51,7 +55,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
     rows = rows.withColumn("digest", sha1_base32(F.col("payload"))).withColumn("size", F.octet_length("payload"))
     # Joined on size as well as digest: both sides are then dealt anew, and a payload that many pages share can be split.
     first = rows.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"), F.max("size").alias("size")).filter("n > 1").drop("n")
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).first()
     again = (F.col("size") >= least_bytes) & F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
     field = lambda name, value: F.concat(F.lit(name + ": "), value, F.lit("\r\n"))
     record = F.concat(
@@ -65,8 +69,9 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
         field("Content-Type", F.lit("text/html")), field("Content-Length", F.when(again, F.lit("0")).otherwise(F.col("size").cast("string"))),
         F.lit("\r\n"), F.when(again, F.lit("")).otherwise(F.col("payload")))
     (rows.join(first, ["digest", "size"], "left").select(url_key(F.col("url")).alias("key"), "at", "page_id", record.alias("value"))
-     .repartition(1 + total // archive_bytes).sortWithinPartitions("key", "at", "page_id")
-     .select("value").write.option("lineSep", "\r\n\r\n").text(path))  # two line ends close a record
+     .sortWithinPartitions("key", "at", "page_id").select("value")
+     .write.option("maxRecordsPerFile", max(1, archive_bytes * total["n"] // max(1, total["size"] or 0)))
+     .option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))  # two line ends close a record
 
 
 def parse_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -90,7 +95,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column("path"), batch.column("content")):
                 rows = []
-                for offset, f, block in parse_records(content.as_py()):
+                for offset, f, block in parse_records(gzip.decompress(content.as_py())):
                     revisit = f["WARC-Type"] == "revisit"
                     digest = f["WARC-Payload-Digest"][5:] if revisit else base64.b32encode(hashlib.sha1(block).digest()).decode()
                     rows.append((f["WARC-Target-URI"], f["WARC-Date"], number(f["WARC-Record-ID"]), f["WARC-Type"],

@@ -1,6 +1,7 @@
 """Archives round-trip exactly, and runs merge into one order."""
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -40,7 +41,7 @@ def test_small_payloads_stay_responses(spark, tmp_path):
     df = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "long text"), (4, "u", "long text")], "page_id long, url string, html string")
     assert {r.page_id: r.record_type for r in archive_pages(df, least_bytes=5).collect()} == {1: "response", 2: "response", 3: "response", 4: "revisit"}
     write_archives(df, str(tmp_path / "out"))
-    blocks = [b for f in (tmp_path / "out").glob("part-*") for _, _, b in parse_records(f.read_bytes())]
+    blocks = [b for f in (tmp_path / "out").glob("part-*") for _, _, b in parse_records(gzip.decompress(f.read_bytes()))]
     assert sorted(blocks) == [b"", b"", b"ab", b"long text"]
 
 
