@@ -39,6 +39,11 @@ def listing_report_from_csv(spark: SparkSession, path: str, sep: str = ";") -> D
     return listing_report(read_csv_schema(spark, path, schema, sep=sep, escape='"'))
 
 
+def listing_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """The listing report from semicolon-separated header CSV."""
+    return listing_report_from_csv(spark, path)
+
+
 def tag_listing_dates(houses: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Listings with the parsed date ``vacant_date`` and ``reason`` (null when the date is valid)."""
     parsed = parse_date("vacant_by", date_format)

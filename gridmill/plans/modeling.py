@@ -83,7 +83,7 @@ def holdout_regression(df: DataFrame, label: str, features: Sequence[str], train
 
     One row: split sizes, coefficients per feature, intercept and the test R².
     """
-    complete = drop_nulls(df, [label, *features])
+    complete = drop_nulls(df.select(label, *features), [label, *features])
     train, test = train_test_split(complete, (train_share, 1 - train_share), seed)
     model = fit_linear_regression(train, label, features)
     s = regression_summary(model)
@@ -107,10 +107,9 @@ def holdout_classifier(df: DataFrame, label: str, categorical: Sequence[str], nu
     most common label among test rows, the bar a useful model must clear).
     """
     used = [label, *categorical, *numeric]
-    complete = drop_nulls(df.select(*used), used)
-    train, test = train_test_split(complete, (train_share, 1 - train_share), seed)
+    train, test = train_test_split(drop_nulls(df.select(*used), used), (train_share, 1 - train_share), seed)
     model = fit_logistic_regression(train, label, [*categorical, *numeric], indexed=categorical,
-                                    all_rows=complete)
+                                    all_rows=train.unionByName(test))
     scored = model.transform(test).select(F.col(label).cast("double").alias("actual"), "prediction", "probability")
     stats = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
@@ -172,11 +171,11 @@ def forest_train_score(spark: SparkSession, libsvm_path: str, model_path: str, n
                        train_share: float = 0.7, seed: int = 42, num_trees: int = 10) -> ForestRun:
     """Train a forest on LIBSVM vectors, save it, reload it and score the held-out rows.
 
-    Raises when the reloaded pipeline predicts differently from the one saved.
+    The text is parsed once.  Raises when the reloaded pipeline predicts
+    differently from the one saved.
     """
-    data = read_libsvm(spark, libsvm_path, num_features)
-    train, test = train_test_split(data, (train_share, 1 - train_share), seed)
-    model = fit_random_forest(data, train, "label", "features", num_trees=num_trees, seed=seed)
+    train, test = train_test_split(read_libsvm(spark, libsvm_path, num_features), (train_share, 1 - train_share), seed)
+    model = fit_random_forest(train.unionByName(test), train, "label", "features", num_trees=num_trees, seed=seed)
     persist_model(model, model_path, overwrite=True)
     reloaded = load_model(model_path)
     scored_path = work_path(spark, "scored", "forest")

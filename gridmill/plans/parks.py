@@ -70,3 +70,13 @@ def park_acreage_by_city(parks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("parks"),
         F.count("land_in_acres").alias("with_area"),
         F.sum("land_in_acres").alias("total_acres"))
+
+
+def park_harmonize_files(spark: SparkSession, nested_path: str, flat_path: str) -> DataFrame:
+    """One park table from a nested register (JSON arrays) and a flat one (header CSV)."""
+    return harmonize_parks(*read_park_registers(spark, nested_path, flat_path))
+
+
+def park_acreage_by_city_files(spark: SparkSession, nested_path: str, flat_path: str) -> DataFrame:
+    """Parks and their total area per city, from the two register files."""
+    return park_acreage_by_city(park_harmonize_files(spark, nested_path, flat_path))

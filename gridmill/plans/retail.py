@@ -160,6 +160,13 @@ def quarantine_purchases(purchases: DataFrame, shoppers: DataFrame, products: Da
     return valid, rejected
 
 
+def checked_customer_spend(shoppers: DataFrame, purchases: DataFrame, products: DataFrame,
+                           quarantine_path: str) -> DataFrame:
+    """Spend per first name and product over the valid purchases; the others go to ``quarantine_path``."""
+    valid, _ = quarantine_purchases(purchases, shoppers, products, quarantine_path)
+    return customer_spend(shoppers, valid, products)
+
+
 def most_common_first_names(shoppers: DataFrame, n: int = 3) -> list[str]:
     """The ``n`` most frequent non-null first names (ties by name); a bounded collect."""
     rows = (shoppers.filter(F.col("first_name").isNotNull())
@@ -225,6 +232,11 @@ def orphan_purchases_query(spark: SparkSession, root: str) -> DataFrame:
     return rejected.withColumn("purchased_at", F.col("purchased_at").cast("timestamp"))
 
 
+def checked_customer_spend_query(spark: SparkSession, root: str) -> DataFrame:
+    shoppers, purchases, products = _tables(spark, root, "shoppers", "purchases", "products")
+    return checked_customer_spend(shoppers, purchases, products, work_path(spark, "quarantine", "purchases"))
+
+
 def exclude_listed_names_query(spark: SparkSession, root: str, ignore_case: bool = False) -> DataFrame:
     shoppers = read_table(spark, root, "shoppers")
     names = [n.upper() for n in most_common_first_names(shoppers, 3)]

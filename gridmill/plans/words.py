@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from gridmill.functions.text import clean_line, split_words
 from gridmill.operators.relational import bounded_broadcast, join_anti, top_k
-from gridmill.sources.files import read_json_lines
+from gridmill.sources.files import from_values, read_json_lines
 
 MESSAGE = T.StructType([T.StructField("text", T.StringType())])
 
@@ -57,5 +57,15 @@ def read_message_bodies(spark: SparkSession, path: str) -> DataFrame:
     return read_json_lines(spark, path, MESSAGE)
 
 
+def word_frequency_files(spark: SparkSession, path: str) -> DataFrame:
+    """The 500 most frequent words of plain-text files."""
+    return word_frequency(read_prose_lines(spark, path))
+
+
+def top_terms_files(spark: SparkSession, path: str) -> DataFrame:
+    """The 20 most used words of message bodies in JSON Lines files."""
+    return top_terms(read_message_bodies(spark, path), from_values(spark, DEFAULT_STOP_WORDS, "string", "word"))
+
+
 def ranked(df: DataFrame, order) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

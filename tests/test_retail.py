@@ -6,6 +6,7 @@ from tests.oracle import assert_same_rows, duck_rows
 
 ORACLE_CASES = [
     (retail.customer_spend_query, retail.CUSTOMER_SPEND_SQL),
+    (retail.checked_customer_spend_query, retail.CUSTOMER_SPEND_SQL),
     (retail.product_revenue_query, retail.PRODUCT_REVENUE_SQL),
     (retail.top_spenders_query, retail.TOP_SPENDERS_SQL),
     (retail.orphan_purchases_query, retail.ORPHAN_PURCHASES_SQL),
