@@ -1,13 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridmill.plans import retail
+from gridmill.plans import baskets, retail
 from tests.oracle import assert_same_rows, duck_rows
 
 ORACLE_CASES = [
     (retail.customer_spend_query, retail.CUSTOMER_SPEND_SQL),
     (retail.checked_customer_spend_query, retail.CUSTOMER_SPEND_SQL),
     (retail.product_revenue_query, retail.PRODUCT_REVENUE_SQL),
+    (baskets.products_bought_together_query, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (baskets.repeat_purchase_cohorts_query, baskets.REPEAT_PURCHASE_COHORTS_SQL),
     (retail.top_spenders_query, retail.TOP_SPENDERS_SQL),
     (retail.orphan_purchases_query, retail.ORPHAN_PURCHASES_SQL),
     (retail.exclude_listed_names_query, retail.EXCLUDE_LISTED_NAMES_SQL),
@@ -33,6 +35,8 @@ def test_spend_on_odd_tables(spark, odd_root):
     root = odd_root
     assert_same_rows(retail.customer_spend_query(spark, root), root, retail.CUSTOMER_SPEND_SQL)
     assert_same_rows(retail.orphan_purchases_query(spark, root), root, retail.ORPHAN_PURCHASES_SQL)
+    assert_same_rows(baskets.products_bought_together_query(spark, root), root, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL)
+    assert_same_rows(baskets.repeat_purchase_cohorts_query(spark, root), root, baskets.REPEAT_PURCHASE_COHORTS_SQL)
 
 
 def _small_inputs(spark):
