@@ -59,39 +59,43 @@ def with_dimensions(documents: DataFrame, dimensions: dict[str, str]) -> DataFra
     return documents.withColumns({"_size": F.octet_length(text).cast("long") + OVERHEAD, "_tie": tie, **{f"_{n}": value(e) for n, e in dimensions.items()}})
 
 
-def _split_points(rows: DataFrame, open_nodes: list[Node], tolerance: float) -> None:
-    """Find ``at`` for every open node; ``rows`` has its number, ``_key`` and ``_size``."""
-    bounds = {r.node: r for r in rows.groupBy("node").agg(
-        F.min("_key").alias("low"), F.max("_key").alias("high"), F.sum("_size").alias("bytes")).collect()}
-    search = {n: [b.low, b.high + 1, 0, b.bytes * (node.shards // 2) / node.shards]
-              for n, node in enumerate(open_nodes) if (b := bounds.get(n))}  # low, high, bytes before low, target
-    target = {n: s[3] for n, s in search.items()}
+def _split_points(rows: DataFrame, open_nodes: list[Node], bounds: dict[int, tuple[int, int, int]], tolerance: float) -> None:
+    """Find ``at`` for every open node; ``rows`` has its number, ``_key`` and ``_size``, ``bounds`` its least and greatest key and its bytes.
+
+    Each pass counts bytes in bins of the range that holds the split point.  The
+    search of a node ends at a single key, or once its bin holds so few bytes that
+    any point in it is near enough.
+    """
+    search, target = {}, {}
+    for n, (low, high, total) in bounds.items():
+        target[n] = total * (open_nodes[n].shards // 2) / open_nodes[n].shards
+        search[n] = [low, high + 1, 0]  # first key, end, bytes before
+    slack = {n: tolerance * b[2] / open_nodes[n].shards for n, b in bounds.items()}
     pick = lambda values: F.element_at(F.create_map(*[F.lit(x) for n, v in values.items() for x in (n, v)]), F.col("node"))
     while moving := {n: s for n, s in search.items() if s[1] - s[0] > 1}:
-        bins = _BINS // len(moving)
-        width = {n: -(-(s[1] - s[0]) // bins) for n, s in moving.items()}
+        width = {n: -(-(s[1] - s[0]) // (_BINS // len(moving))) for n, s in moving.items()}
         low, high = pick({n: s[0] for n, s in moving.items()}), pick({n: s[1] for n, s in moving.items()})
         sums = (rows.filter(F.col("node").isin(*moving)).filter((F.col("_key") >= low) & (F.col("_key") < high))
-                .groupBy("node", F.floor((F.col("_key") - low) / pick(width)).alias("bin")).agg(F.sum("_size").alias("n")).collect())
+                .groupBy("node", F.floor((F.col("_key") - low) / pick(width)).alias("bin"))
+                .agg(F.sum("_size").alias("n"), F.min("_key").alias("first"), F.max("_key").alias("last")).collect())
         by_node: dict[int, list] = {n: [] for n in moving}
         for r in sums:
-            by_node[r.node].append((r.bin, r.n))
+            by_node[r.node].append((r.first, r.last, r.n))
         for n, cells in by_node.items():
-            start, _, before, _ = search[n]
-            for bin_, size in sorted(cells):
+            before = search[n][2]
+            for first, last, size in sorted(cells):
                 if before + size > target[n]:
                     break
                 before += size
-            search[n][:3] = [start + bin_ * width[n], min(search[n][1], start + (bin_ + 1) * width[n]), before]
+            search[n] = [first, first + 1 if size <= slack[n] / 8 else last + 1, before]
     # A text with copies stays whole if that moves few bytes; otherwise the split runs through its copies.
     mask = (1 << _ROW_BITS) - 1
     near = {r.node: r for r in rows.filter(F.shiftright("_key", _ROW_BITS) == F.shiftright(pick({n: s[0] for n, s in search.items()}), _ROW_BITS))
             .groupBy("node").agg(F.sum("_size").alias("group"), F.sum(F.when(F.col("_key") < pick({n: s[0] for n, s in search.items()}), F.col("_size"))).alias("under")).collect()} if search else {}
-    for n, (at, _, before, _) in search.items():
-        node, slack = open_nodes[n], tolerance * bounds[n].bytes / open_nodes[n].shards
+    for n, (at, _, before) in search.items():
         start = before - (near[n].under or 0)
         edges = [(abs(target[n] - start), at & ~mask), (abs(start + near[n].group - target[n]), (at | mask) + 1)]
-        node.at = min(edges)[1] if min(edges)[0] <= max(slack, target[n] - before) else at
+        open_nodes[n].at = min(edges)[1] if min(edges)[0] <= max(slack[n], target[n] - before) else at
 
 
 def build_tree(rows: DataFrame, dimensions: list[str], shards: int, tolerance: float = 0.02) -> Node:
@@ -100,17 +104,22 @@ def build_tree(rows: DataFrame, dimensions: list[str], shards: int, tolerance: f
     Widths compare the spread of a dimension in a node with its spread over all rows.
     """
     root = Node(0, shards)
-    level = [root]
-    whole = rows.agg(*[(F.max(f"_{d}") - F.min(f"_{d}")).alias(d) for d in dimensions]).first()
+    level, whole = [root], None
     while open_nodes := [n for n in level if n.shards > 1]:
         place = {n.first: i for i, n in enumerate(open_nodes)}
         node = F.element_at(F.create_map(*[F.lit(x) for pair in place.items() for x in pair]), root.shard())
         here = rows.withColumn("node", node).filter("node IS NOT NULL")
-        spread = {r.node: r for r in here.groupBy("node").agg(*[(F.max(f"_{d}") - F.min(f"_{d}")).alias(d) for d in dimensions]).collect()}
+        found = {r.node: r for r in here.groupBy("node").agg(
+            F.sum("_size").alias("bytes"), *[F.min(_key(d)).alias(f"low_{d}") for d in dimensions],
+            *[F.max(_key(d)).alias(f"high_{d}") for d in dimensions]).collect()}
+        spread = lambda i, d: (found[i][f"high_{d}"] >> _TEXT_BITS + _ROW_BITS) - (found[i][f"low_{d}"] >> _TEXT_BITS + _ROW_BITS)
+        if whole is None:  # the first level is all rows
+            whole = {d: spread(0, d) if found else 0 for d in dimensions}
         for i, n in enumerate(open_nodes):
-            n.dimension = max(dimensions, key=lambda d: (spread[i][d] or 0) / ((whole[d] or 0) + 1)) if i in spread else dimensions[0]
+            n.dimension = max(dimensions, key=lambda d: spread(i, d) / (whole[d] + 1)) if i in found else dimensions[0]
         along = F.element_at(F.array(*[_key(n.dimension) for n in open_nodes]), F.col("node") + 1)
-        _split_points(here.select("node", along.alias("_key"), "_size"), open_nodes, tolerance)
+        bounds = {i: (r[f"low_{d}"], r[f"high_{d}"], r.bytes) for i, r in found.items() for d in [open_nodes[i].dimension]}
+        _split_points(here.select("node", along.alias("_key"), "_size"), open_nodes, bounds, tolerance)
         level = []
         for n in open_nodes:
             half = n.shards // 2
