@@ -3,11 +3,12 @@
 Iterative proportional fitting scales the tokens of each cell (source, language
 and topic together) until the totals of every column match its targets.  A
 cell's scaled over its present tokens is how much more or less of it is wanted,
-and becomes the probability with which its documents are drawn.
+and gives the probability with which its documents are drawn, at most 1.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,24 +41,43 @@ class Mix:
         return F.element_at(F.array(*map(F.lit, self.probability.ravel().tolist())), self.cell(columns) + 1)
 
 
-def fit_margins(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
-    """Scale ``tokens`` until its sums along each axis have the shares of ``targets``.
+def fit_margins(tokens: np.ndarray, targets: list[np.ndarray], most: np.ndarray | float = np.inf, rounds: int = 200) -> np.ndarray:
+    """Scale ``tokens`` until its sums along each axis have the shares of ``targets``, with no cell above ``most``.
 
-    Empty cells stay empty; a target whose cells are all empty can't be met and is spread over the others.
+    Every place along an axis has one factor, so cells below ``most`` keep their odds.  Empty cells stay
+    empty; a target whose cells are all empty can't be met and is spread over the others.
     """
-    now = tokens / max(tokens.sum(), 1e-300)
+    start = tokens / max(tokens.sum(), 1e-300)
+    factors = [np.ones([n if i == axis else 1 for i, n in enumerate(tokens.shape)]) for axis in range(tokens.ndim)]
+    now = np.minimum(start, most)
     for _ in range(rounds):
-        before = now.copy()
+        before = now
         for axis, target in enumerate(targets):
             total = now.sum(axis=tuple(i for i in range(now.ndim) if i != axis))
             wanted = np.where(total > 0, target, 0)
             scale = np.divide(wanted / max(wanted.sum(), 1e-300), total, out=np.zeros_like(total), where=total > 0)
-            now = now * scale.reshape([-1 if i == axis else 1 for i in range(now.ndim)])
+            factors[axis] = np.minimum(factors[axis] * scale.reshape(factors[axis].shape), 1e60)
+            now = np.minimum(start * math.prod(factors), most)
         if np.abs(now - before).max(initial=0) < 1e-12:
             break
     return now
 
 
+def whole_scale(tokens: np.ndarray, wanted: np.ndarray, short: float = 0.01) -> float:
+    """One over the largest number of tokens to draw for which cells lack at most a share ``short`` of what is ``wanted`` of them.
+
+    The lack is counted in tokens, so a cell with few of them hardly matters, however much more of it is wanted.
+    """
+    scale, lacking = 0.0, tokens > 0
+    while True:  # Newton's steps on a convex, piecewise linear function: they only go up and end at the root
+        after = (wanted[lacking].sum() - short) / tokens[lacking].sum()
+        if after <= scale * (1 + 1e-12):
+            return scale
+        scale, lacking = after, wanted > tokens * after
+        if not lacking.any():
+            return scale
+
+
 def token_counts(documents: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``doc_id``, the named SQL expressions as text, and ``n_tokens``, the words of each whole text."""
     return documents.select("doc_id", *[F.expr(e).cast("string").alias(c) for c, e in columns.items()],
@@ -84,17 +104,20 @@ def flattened_targets(counted: DataFrame, columns: list[str], power: float = 0.9
 def plan_mix(counted: DataFrame, targets: dict[str, dict[str, float]]) -> Mix:
     """Fit cell probabilities to token shares by column and value; what a column's shares leave of 1 goes to all other values.
 
-    Probabilities are as large as the targets allow: the most wanted cell is kept whole.
+    As many tokens are drawn as the targets allow when cells may lack 1% of them in all.  Cells that
+    have too few are kept whole, and the others make up for them.
     """
     mix = Mix({c: list(t) for c, t in targets.items()}, np.zeros([len(t) + 1 for t in targets.values()]))
     tokens = np.zeros(mix.probability.size)
     for row in counted.groupBy(mix.cell().alias("cell")).agg(F.sum("n_tokens").alias("n")).collect():
         tokens[row.cell] = row.n
     tokens = tokens.reshape(mix.probability.shape)
-    wanted = fit_margins(tokens, [np.array([*t.values(), max(0.0, 1 - sum(t.values()))]) for t in targets.values()])
-    ratio = np.divide(wanted, tokens, out=np.zeros_like(wanted), where=tokens > 0)
-    mix.probability = ratio / ratio.max() if ratio.max() > 0 else np.ones_like(ratio)
-    mix.probability[tokens == 0] = 1.0
+    shares = [np.array([*t.values(), max(0.0, 1 - sum(t.values()))]) for t in targets.values()]
+    wanted = fit_margins(tokens, shares)
+    mix.probability = np.ones_like(tokens)
+    if wanted.sum() > 0:
+        most = tokens * whole_scale(tokens, wanted)
+        np.divide(fit_margins(tokens, shares, most), most, out=mix.probability, where=tokens > 0)
     return mix
 
 

@@ -37,3 +37,13 @@ def test_sample_meets_targets_and_odd_rows_are_kept_apart(spark):
     web = lambda t: t[t.source == "web"].n_tokens.sum() / t.n_tokens.sum()
     assert web(flat[flat.sampled]) < web(flat) - 0.01
     assert sample_mix(df.limit(0), COLUMNS).count() == 0
+
+
+def test_a_rare_document_leaves_the_rest_as_it_was(spark):
+    rows = [(i, "word " * 50, ["web", "web", "web", "books"][i % 4], ["en", "en", "fr"][i % 3], "a") for i in range(12000)]
+    kind = "doc_id long, text string, source string, lang string, topic string"
+    share = lambda rows: sample_mix(spark.createDataFrame(rows, kind), COLUMNS).selectExpr("sum(n_tokens * probability) / sum(n_tokens)").first()[0]
+    rare = (-1, "word " * 12, "rare", "xx", "a")
+    assert abs(share(rows) - share([*rows, rare])) < 0.02
+    got = sample_mix(spark.createDataFrame([*rows, rare], kind), COLUMNS).filter("source = 'rare'").first()
+    assert got.probability == 1 and got.sampled
