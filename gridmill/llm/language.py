@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.llm.text_arrays import flat_text, lower_ascii, row_slices, span_hashes, word_spans
@@ -181,20 +181,22 @@ def train(labelled: DataFrame, sample: int = 1200, passes: int = 4, seed: int =
     """Learn a model from ``text`` and ``lang`` of labelled documents.
 
     The lexicon counts all of them.  The weights are fitted on at most ``sample``
-    whole texts, taken evenly from the languages by a hash of the text.  Rows with
-    a null text or language teach nothing.
+    whole texts, taken evenly from the languages by a hash of the text; copies of a
+    text count once.  Rows with a null text or language teach nothing.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).filter("text IS NOT NULL AND lang IS NOT NULL")
-    counts = dict(sorted(tuple(r) for r in labelled.groupBy("lang").count().collect()))
+    hashed = labelled.withColumn("draw", F.xxhash64("text"))
+    counts = dict(sorted(tuple(r) for r in hashed.select("lang", "draw").distinct().groupBy("lang").count().collect()))
     labels = list(counts)
     if not labels:
         return Model([], *[np.zeros((0, 0))] * 6)
     k, rng = len(labels), np.random.default_rng(seed)
     each = max(1, sample // k)
-    chance = F.coalesce(*[F.when(F.col("lang") == label, F.lit(min(1.0, 2 * each / n))) for label, n in counts.items()])
-    drawn = (labelled.withColumn("draw", F.xxhash64("text")).filter(F.pmod("draw", F.lit(1 << 20)) < chance * (1 << 20))
-             .distinct().orderBy("draw", "text", "lang").limit(3 * sample).collect())
-    rows = [r for label in labels for r in [r for r in drawn if r.lang == label][:each]]
+    spare = each + 6 * each ** 0.5 + 20  # so many on average that practically never fewer than ``each`` are drawn
+    chance = F.coalesce(*[F.when(F.col("lang") == label, F.lit(min(1.0, spare / n))) for label, n in counts.items()])
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    drawn = hashed.filter(F.pmod("draw", F.lit(1 << 30)) < chance * (1 << 30)).distinct().withColumn("place", first).filter(F.col("place") <= each)
+    rows = sorted(drawn.collect(), key=lambda r: (r.lang, r.place))
     model = Model(labels, *(np.zeros((k, n), dtype=np.float32) for n in (TRIGRAMS, AFFIXES, AFFIXES)), _lexicon(labelled, labels),
                   np.full(k, 0.5), np.where(np.eye(k, dtype=bool), 3.0, 0.0))
     texts, truth = _mixed_texts([r.text for r in rows], [labels.index(r.lang) for r in rows], rng)

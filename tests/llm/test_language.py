@@ -54,3 +54,12 @@ def test_held_out_texts_odd_rows_and_switches(spark):
     assert (chance.argmax(axis=1) == np.repeat([0, 1], 40)).mean() > 0.95
     nothing = language.train(df.limit(0))
     assert {r.lang_pred for r in language.predict(df, nothing).collect()} == {"und"}
+
+
+def test_a_language_of_mostly_copies_is_learned(spark):
+    rng = random.Random(4)
+    rows = [(prose(rng, lang, 30), lang) for lang in ("aa", "bb") for _ in range(200)]
+    copies = spark.range(60_000).selectExpr("'ka lo ka lo ka' AS text", "'bb' AS lang")
+    model = language.train(spark.createDataFrame(rows, "text string, lang string").union(copies), sample=40)
+    name, _ = language.label_texts(model, pa.array([prose(rng, lang, 30) for lang in ("aa", "bb") for _ in range(50)]))
+    assert (name == np.repeat(["aa", "bb"], 50)).mean() > 0.95
