@@ -234,6 +234,10 @@ def train(labelled: DataFrame, sample: int = 1200, passes: int = 4, seed: int =
     return model
 
 
+def has_letter(text: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.match_substring_regex(text, r"\pL"), False).to_numpy(zero_copy_only=False)
+
+
 def label_texts(model: Model, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The language and score of each text of a batch, as :func:`predict` describes them."""
     name, score = np.full(len(text), UNKNOWN, dtype=object), np.zeros(len(text))
@@ -242,7 +246,7 @@ def label_texts(model: Model, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         for start, rows, row, chance in word_languages(model, text):
             for c in range(len(model.labels)):
                 share[start:start + rows, c] = np.bincount(row, weights=chance[:, c], minlength=rows)
-        known = pc.fill_null(pc.match_substring_regex(text, r"\pL"), False).to_numpy(zero_copy_only=False)
+        known = has_letter(text)
         name[known] = np.array(model.labels, dtype=object)[share.argmax(axis=1)[known]]
         score[known] = np.clip(share.max(axis=1)[known] / np.maximum(share.sum(axis=1)[known], 1e-9), 0, 1)
     return name, score
@@ -266,17 +270,18 @@ def predict(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_known(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` without texts that :func:`predict` calls ``und``; a missing ``lang`` is filled in with the prediction.
+    """``documents`` without texts that are null or have no letter; a missing ``lang`` is filled in with the prediction.
 
-    All other columns and rows stay as they are.
+    If the model has learned no language, a missing ``lang`` stays null.  All other columns and rows stay as they are.
     """
     names = documents.columns
     text, lang = names.index("text"), names.index("lang")
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            name, _ = label_texts(model, batch.column(text).cast(pa.string()))
-            columns = list(batch.columns)
-            columns[lang] = pc.coalesce(columns[lang], pa.array(name, pa.string()).cast(columns[lang].type))
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(pa.array(name != UNKNOWN))
+            texts, columns = batch.column(text).cast(pa.string()), list(batch.columns)
+            if model.labels:
+                name, _ = label_texts(model, texts)
+                columns[lang] = pc.coalesce(columns[lang], pa.array(name, pa.string()).cast(columns[lang].type))
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(pa.array(has_letter(texts)))
     return documents.mapInArrow(step, documents.schema)

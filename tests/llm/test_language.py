@@ -63,3 +63,9 @@ def test_a_language_of_mostly_copies_is_learned(spark):
     model = language.train(spark.createDataFrame(rows, "text string, lang string").union(copies), sample=40)
     name, _ = language.label_texts(model, pa.array([prose(rng, lang, 30) for lang in ("aa", "bb") for _ in range(50)]))
     assert (name == np.repeat(["aa", "bb"], 50)).mean() > 0.95
+
+
+def test_texts_are_kept_when_no_language_is_known(spark):
+    rows = [(1, "ka lo mi", None), (2, "12 -- !", None), (3, None, None), (4, "sch ver", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, language.keep_known(df, language.train(df)).collect())) == [rows[0], rows[3]]
