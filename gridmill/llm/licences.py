@@ -4,11 +4,17 @@ A passage is a line, or a paragraph of several lines.  It is compared with a
 template by the Dice coefficient of their sets of word pairs.  A coefficient of
 at least t needs sizes within a factor of t / (2 - t), which rules out nearly
 every template for nearly every passage before any word pair is built.
+
+A notice can share its line or paragraph with other text.  So where a passage as
+a whole is like no template, runs of its words are compared too, from a
+template's length up, wherever enough of the template's pairs are near.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +52,8 @@ TEMPLATES = {
     ],
 }
 _BETWEEN = r"[^\p{L}\p{N}]+"
+#: Words that are in most texts and tell little about what a passage is.
+_COMMON = set("a an and any are as at be by for from in is it may must not of on or shall subject such that the this to under use with work you".split())
 
 
 def _pairs(words: Column) -> Column:
@@ -64,12 +72,51 @@ def _merged(ranges: list[tuple[float, float]]) -> list[tuple[float, float]]:
     return out
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out only once."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _telling(words: list[str], least: float) -> list[tuple[str, str]]:
+    """The rarest-looking pairs of a template, so many that any text that reaches ``least`` has one of them."""
+    pairs = sorted({*zip(words, words[1:])}, key=lambda p: (sum(w in _COMMON for w in p), -len(p[0] + p[1]), p))
+    return pairs[:len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9) + 1]
+
+
+def _runs(pairs: Column, name: str, words: list[str], least: float) -> Column:
+    """Runs of ``pairs``, all pairs of a passage in order, that reach ``least`` with a template: how unlike, how many pairs, first pair, licence."""
+    own = sorted({*map(" ".join, zip(words, words[1:]))})
+    known, factor = F.split(F.lit("\n".join(own)), "\n"), least / (2 - least)
+    need, longest = math.ceil(len(own) * factor - 1e-9), max(len(words) - 1, math.floor(len(own) / factor + 1e-9))
+    sizes = F.sequence(F.lit(len(words) - 1), F.least(F.lit(longest), F.size(pairs)))
+
+    def run(start: Column, size: Column) -> Column:
+        first = F.least(start, F.size(pairs) - size + 1)
+        part = F.slice(pairs, first, size)
+        dice = 2 * F.size(F.array_intersect(part, known)) / (F.size(F.array_distinct(part)) + len(own))
+        return F.struct((-dice).alias("unlike"), size.alias("size"), first.alias("first"), F.lit(name).alias("licence"))
+
+    near = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(known, F.get(pairs, i - 1)) & (
+        F.size(F.array_intersect(F.slice(pairs, F.greatest(F.lit(1), F.least(i, F.size(pairs) - longest + 1)), F.lit(longest)), known)) >= need))
+    found = F.filter(F.flatten(F.transform(near, lambda i: F.transform(sizes, lambda n: run(i, n)))), lambda r: r["unlike"] <= 1e-12 - least)
+    return F.when((F.size(pairs) >= len(words) - 1) & (F.size(F.array_intersect(known, pairs)) >= need), found).otherwise(F.filter(F.array(run(F.lit(1), F.lit(1))), lambda r: F.lit(False)))
+
+
+def _apart(runs: Column) -> Column:
+    """The best of ``runs`` that don't overlap."""
+    def add(kept: Column, r: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["first"] <= r["first"] + r["size"]) & (r["first"] <= k["first"] + k["size"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(r)))
+    return F.aggregate(F.array_sort(runs), F.filter(runs, lambda r: F.lit(False)), add)
+
+
 def licence_notices(documents: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.8) -> DataFrame:
     """Passages whose word pairs reach a Dice coefficient of ``least`` with a licence template.
 
     One row for each such passage: ``doc_id``, ``passage`` (its number, lines
     first), ``licence`` and ``dice`` of the closest template (the later name on a
-    tie), and ``notice``, the passage itself.  Words are runs of letters and
+    tie), and ``notice``, the passage itself, or the words of it that are like the
+    template where only a part is; then a passage can have several rows.  Words are runs of letters and
     digits in lower case; punctuation doesn't count.  Null and empty texts have no
     passage.  Repeated rows and null ids are reported as they occur, and other
     columns are ignored.
@@ -83,7 +130,7 @@ def licence_notices(documents: DataFrame, templates: dict[str, list[str]] | None
     factor, ranges, scores = least / (2 - least), [], []
     for name, words in known:
         own = {*map(" ".join, zip(words, words[1:]))}
-        low, high = len(own) * factor, len(own) / factor
+        low, high = math.ceil(len(own) * factor - 1e-9), math.floor(len(own) / factor + 1e-9)
         ranges.append((low, high))
         scores.append(F.when(F.size("pairs").between(low, high), F.struct(
             (2 * F.size(F.array_intersect("pairs", F.split(F.lit("\n".join(sorted(own))), "\n"))) / (F.size("pairs") + len(own))).alias("dice"),
@@ -101,6 +148,26 @@ def licence_notices(documents: DataFrame, templates: dict[str, list[str]] | None
             fits = fits | ((F.size(words) > low) & (F.size(F.array_distinct(words)) <= high + 1))
         return F.when(fits, _pairs(words))
 
-    return (passages.withColumn("pairs", F.get(F.transform(F.array("words"), pairs_in_range), F.lit(0))).filter("pairs IS NOT NULL")
-            .select("doc_id", "passage", "notice", F.array_max(F.array(*scores)).alias("best")).filter(F.col("best.dice") >= least)
-            .select("doc_id", "passage", "best.licence", "best.dice", "notice"))
+    telling = "|".join(sorted({a + _BETWEEN + b for _, words in known for a, b in _telling(words, least)}))
+    whole = F.coalesce(F.col("best.dice") >= least - 1e-12, F.lit(False))
+    compared = (passages.withColumn("pairs", F.get(F.transform(F.array("words"), pairs_in_range), F.lit(0)))
+                .withColumn("best", F.when(F.col("pairs").isNotNull(), F.array_max(F.array(*scores))))
+                .filter(whole | ((F.size("words") > min(len(words) for _, words in known)) & F.lower("notice").rlike(telling))))
+
+    def parts(words: Column) -> Column:
+        """Notices within a passage; those within one line of a paragraph are left to the line."""
+        def in_order(words: Column) -> Column:
+            return F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
+
+        def texts(runs: Column) -> Column:
+            pieces = F.when(F.size(runs) > 0, F.regexp_extract_all("notice", F.lit(r"([\p{L}\p{N}]+[^\p{L}\p{N}]*)"), F.lit(0)))
+            return _once(pieces, lambda own: F.transform(runs, lambda r: F.struct(
+                r["licence"].alias("licence"), (-r["unlike"]).alias("dice"),
+                F.regexp_replace(F.array_join(F.slice(own, r["first"], r["size"] + 1), ""), r"\s+$", "").alias("notice"))))
+
+        runs = _once(in_order(words), lambda p: _once(F.concat(*[_runs(p, name, own, least) for name, own in known]), _apart))
+        found = _once(runs, texts)
+        return F.filter(found, lambda r: F.contains(r["notice"], F.lit("\n")) | ~F.contains(F.col("notice"), F.lit("\n")))
+
+    one = F.array(F.struct(F.col("best.licence").alias("licence"), F.col("best.dice").alias("dice"), F.col("notice").alias("notice")))
+    return compared.select("doc_id", "passage", F.explode(F.when(whole, one).otherwise(parts(F.col("words")))).alias("found")).select("doc_id", "passage", "found.*")

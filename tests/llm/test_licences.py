@@ -28,3 +28,22 @@ def test_empty_table_and_no_templates(spark):
     df = spark.createDataFrame([(1, "Released under the MIT License.")], "doc_id long, text string")
     assert licence_notices(df.limit(0)).count() == 0
     assert licence_notices(df, {"none": ["x"]}).count() == 0
+
+
+def test_notices_that_share_their_line_are_found(spark):
+    mit, gpl = TEMPLATES["MIT"][2], TEMPLATES["GPL-3.0"][1]
+    rows = [(1, "Copyright 2024 Jane Doe. Released under the MIT License."), (2, "word " * 3000 + mit + " word" * 3000),
+            (3, "some prose before it " + re.sub(r"(.{60}\S*) ", r"\1\n", gpl) + " and a lot of other prose that goes on after it " * 3),
+            (4, "Text. Licensed under CC BY 4.0. More text, and code: released under the MIT License. The end of it."),
+            (5, "The book was released under the title of the film and is not licensed to anyone")]
+    got = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(1, "MIT"), (2, "MIT"), (3, "GPL-3.0"), (4, "CC-BY-4.0"), (4, "MIT")]
+    for r in got:
+        assert abs(r.dice - max(dice(r.notice, t) for ts in TEMPLATES.values() for t in ts)) < 1e-12
+
+
+def test_a_passage_at_the_very_bound_is_found(spark):
+    for n in (33, 39):
+        words = [f"w{i}" for i in range(n + 1)]
+        text = " ".join(words[:n * 2 // 3 + 1])
+        assert licence_notices(spark.createDataFrame([(1, text)], "doc_id long, text string"), {"x": [" ".join(words)]}).count() == 1
