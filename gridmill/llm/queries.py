@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.llm import chat, decontaminate, language, licences, mixing, quality, repeats, sharding, simhash, warc
+from gridmill.llm import chat, decontaminate, forest, language, licences, mixing, quality, repeats, sharding, simhash, spelling, vector_codes, warc
 
 #: Columns that a mix balances; the kind of text stands in for a topic.
 MARGINALS = {"source": "source", "lang": "lang", "topic": mixing.TEXT_KIND}
@@ -72,3 +72,19 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and the verdict on every document."""
     return quality.quality_rules(table(spark, root, "documents"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error and that of its label."""
+    return vector_codes.vector_codes(table(spark, root, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 in a hundred of their three-word shingles."""
+    return forest.similar_documents(table(spark, root, "documents"), words=3, least=85)
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents, each with the more common word that it is a variant of."""
+    return spelling.spelling_forms(spelling.vocabulary(table(spark, root, "documents"))).select(
+        "word", "form", "root", "n", "n_near", "form_n")
