@@ -8,6 +8,9 @@ every template for nearly every passage before any word pair is built.
 A notice can share its line or paragraph with other text.  So where a passage as
 a whole is like no template, runs of its words are compared too, from a
 template's length up, wherever enough of the template's pairs are near.
+
+Every notice, whole or part, holds one of a few telling pairs of its template.  A
+look for their rarer words keeps nearly all prose out of any comparison.
 """
 
 from __future__ import annotations
@@ -125,8 +128,9 @@ def licence_notices(documents: DataFrame, templates: dict[str, list[str]] | None
              if len(words := re.findall(r"[^\W_]+", text.lower())) > 1]
     text = F.col("text").cast("string")
     paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
+    # Words come out of an explode, so that Spark works them out once and not again wherever they are used.
     passages = (documents.select("doc_id", F.posexplode(F.concat(F.split(text, "\n"), paragraphs)).alias("passage", "notice"))
-                .withColumn("words", F.array_remove(F.split(F.lower("notice"), _BETWEEN), "")))
+                .select("*", F.explode(F.array(F.array_remove(F.split(F.lower("notice"), _BETWEEN), ""))).alias("words")))
     factor, ranges, scores = least / (2 - least), [], []
     for name, words in known:
         own = {*map(" ".join, zip(words, words[1:]))}
@@ -148,11 +152,14 @@ def licence_notices(documents: DataFrame, templates: dict[str, list[str]] | None
             fits = fits | ((F.size(words) > low) & (F.size(F.array_distinct(words)) <= high + 1))
         return F.when(fits, _pairs(words))
 
-    telling = "|".join(sorted({a + _BETWEEN + b for _, words in known for a, b in _telling(words, least)}))
+    telling = {pair for _, words in known for pair in _telling(words, least)}
+    rare = F.split(F.lit("\n".join(sorted({min(pair, key=lambda w: (w in _COMMON, -len(w), w)) for pair in telling}))), "\n")
+    side_by_side = "|".join(sorted(a + _BETWEEN + b for a, b in telling))
     whole = F.coalesce(F.col("best.dice") >= least - 1e-12, F.lit(False))
-    compared = (passages.withColumn("pairs", F.get(F.transform(F.array("words"), pairs_in_range), F.lit(0)))
+    likely = F.when(F.arrays_overlap("words", rare), F.lower("notice").rlike(side_by_side))  # one condition: the pattern is tried last
+    compared = (passages.filter(likely).withColumn("pairs", F.get(F.transform(F.array("words"), pairs_in_range), F.lit(0)))
                 .withColumn("best", F.when(F.col("pairs").isNotNull(), F.array_max(F.array(*scores))))
-                .filter(whole | ((F.size("words") > min(len(words) for _, words in known)) & F.lower("notice").rlike(telling))))
+                .filter(whole | (F.size("words") > min(len(words) for _, words in known))))
 
     def parts(words: Column) -> Column:
         """Notices within a passage; those within one line of a paragraph are left to the line."""

@@ -1,5 +1,7 @@
 """Notices are found in lines and wrapped paragraphs, and scores equal a plain Dice coefficient."""
 
+import math
+import random
 import re
 
 from gridmill.llm.licences import TEMPLATES, licence_notices
@@ -47,3 +49,31 @@ def test_a_passage_at_the_very_bound_is_found(spark):
         words = [f"w{i}" for i in range(n + 1)]
         text = " ".join(words[:n * 2 // 3 + 1])
         assert licence_notices(spark.createDataFrame([(1, text)], "doc_id long, text string"), {"x": [" ".join(words)]}).count() == 1
+
+
+def like_a_template(line, least=0.8):
+    """Whether the line, or any run of its words from a template's length up, reaches ``least``."""
+    words = re.findall(r"[^\W_]+", line.lower())
+    for template in (t for ts in TEMPLATES.values() for t in ts):
+        own = re.findall(r"[^\W_]+", template.lower())
+        if max((dice(" ".join(words[i:i + n]), template) for n in range(len(own), math.floor((len(own) - 1) * 1.5) + 2)
+                for i in range(max(1, len(words) - n + 1))), default=0) >= least - 1e-12 or dice(line, template) >= least - 1e-12:
+            return True
+    return False
+
+
+def test_found_lines_equal_a_search_of_all_runs(spark):
+    """Made-up lines: templates with words changed, inside other text of the same words."""
+    rng = random.Random(7)
+    templates = [t for ts in TEMPLATES.values() for t in ts if len(t.split()) < 20]
+    every = sorted({w for t in templates for w in t.split()}) + ["prose", "word", "text"] * 5
+    rows = []
+    for i in range(120):
+        notice = rng.choice(templates).split()
+        for _ in range(rng.randrange(4)):
+            notice[rng.randrange(len(notice))] = rng.choice(every)
+        around = [[rng.choice(every) for _ in range(rng.randrange(12))] for _ in range(2)]
+        rows.append((i, " ".join([*around[0], *notice, *around[1]])))
+    got = {r.doc_id for r in licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = {i for i, line in rows if like_a_template(line)}
+    assert got == want and 20 < len(want) < 110
