@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StopWordsRemover
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, StopWordsRemover, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from gridmill.functions.scalars import binary_label
 from gridmill.models import lemmas as lemma_rules
 from gridmill.models.classification import (
+    choose_by_folds,
     fit_decision_tree,
     fit_logistic_regression,
     fit_random_forest,
     index_label_column,
 )
 from gridmill.models.clustering import customer_segments, segment_cost
-from gridmill.models.features import assembler, index_categorical_features, train_test_split
+from gridmill.models.features import assembler, decode_labels, index_categorical_features, train_test_split
 from gridmill.models.metrics import classification_accuracy, confusion_matrix, false_positive_rate
 from gridmill.models.persistence import load_model, persist_model
 from gridmill.models.pipelines import score_table
@@ -229,6 +231,60 @@ def text_stages(text_col: str = "text"):
             StopWordsRemover(inputCol="lemmas", outputCol="tokens", stopWords=english_stop_words())]
 
 
+@dataclass
+class LabelledTexts:
+    """Prepared texts with a fitted label indexer, split for training and testing, and the stages that prepared them."""
+
+    prep: PipelineModel
+    labels: StringIndexerModel
+    train: DataFrame
+    test: DataFrame
+
+
+def labelled_texts(tweets: DataFrame, positive: str, train_share: float, seed: int) -> LabelledTexts:
+    """Tokens of every text with two or more, labelled as ``positive`` or not.
+
+    Label indexing, IDF and every tree level each pass over the prepared rows;
+    writing them once means the text is parsed and lemmatised only once, and a
+    lost executor recomputes from the written files, not from the raw export.
+    """
+    spark = tweets.sparkSession
+    prep = PipelineModel(stages=text_stages())
+    labelled = tweets.select("unit_id", "text", binary_label("airline_sentiment", positive).alias("label_text"))
+    path = write_table(prep.transform(labelled).filter(F.size("tokens") >= 2).select("unit_id", "label_text", "tokens"),
+                       work_path(spark, "prepared", "sentiment"))
+    kept = spark.read.parquet(path)
+    return LabelledTexts(prep, index_label_column(kept, "label_text"), *train_test_split(kept, (train_share, 1 - train_share), seed, key="unit_id"))
+
+
+def sentiment_model_choice(tweets: DataFrame, model_path: str, positive: str = "negative", trees: int = 256,
+                           train_share: float = 0.7, seed: int = 42, num_features: int = 4096) -> DataFrame:
+    """Compare a decision tree with a random forest over three folds of the training rows, and save the better one.
+
+    Returns for each candidate ``cv_accuracy`` (mean over the folds),
+    ``test_accuracy`` (after fitting on all training rows), ``test_rows``,
+    ``majority_share`` (the most common label's share of them) and ``chosen``.  Test
+    rows play no part in the choice.  The saved pipeline starts from raw text.
+    """
+    texts = labelled_texts(tweets, positive, train_share, seed)
+    spark, label = tweets.sparkSession, texts.labels.getOutputCol()
+    shape = {"labelCol": label, "featuresCol": "features", "maxDepth": 5, "maxBins": 32, "impurity": "gini", "seed": seed}
+    features = tfidf_stages("tokens", "features", num_features)
+    best, accuracy, models = choose_by_folds(texts.labels.transform(texts.train), label, {
+        "decision_tree": [*features, DecisionTreeClassifier(**shape)],
+        "random_forest": [*features, RandomForestClassifier(numTrees=trees, **shape)]}, key="unit_id", seed=seed)
+    decode = decode_labels("prediction", "predicted_label", texts.labels.labels)
+    persist_model(PipelineModel(stages=[*texts.prep.stages, *models[best].stages, decode]), model_path, overwrite=True)
+    test = texts.labels.transform(texts.test)
+    rows = []
+    for name, model in models.items():
+        right, n = model.transform(test).agg(F.count_if(F.col("prediction") == F.col(label)), F.count(F.lit(1))).first()
+        rows.append((name, float(accuracy[name]), right / n if n else None, n, name == best))
+    most = test.groupBy(label).count().agg(F.max("count")).first()[0]
+    return literal_table(spark, rows, "model string, cv_accuracy double, test_accuracy double, test_rows long, chosen boolean").select(
+        "model", "cv_accuracy", "test_accuracy", "test_rows", (F.lit(most) / F.col("test_rows")).alias("majority_share"), "chosen")
+
+
 @dataclass
 class SentimentRun:
     confusion: DataFrame
@@ -247,23 +303,13 @@ def sentiment_classifier(tweets: DataFrame, model_path: str, positive: str = "ne
     and the saved pipeline starts from raw text, so it scores new text directly.
     """
     spark = tweets.sparkSession
-    prep = PipelineModel(stages=text_stages())
-    labelled = tweets.select("unit_id", "text", binary_label("airline_sentiment", positive).alias("label_text"))
-    # Label indexing, IDF and every tree level each pass over the prepared rows;
-    # writing them once means the text is parsed and lemmatised only once, and a
-    # lost executor recomputes from the written files, not from the raw export.
-    prepared_path = work_path(spark, "prepared", "sentiment")
-    write_table(prep.transform(labelled).filter(F.size("tokens") >= 2)
-                .select("unit_id", "label_text", "tokens"), prepared_path)
-    kept = spark.read.parquet(prepared_path)
-    labels = index_label_column(kept, "label_text")
-    train, test = train_test_split(kept, (train_share, 1 - train_share), seed, key="unit_id")
+    texts = labelled_texts(tweets, positive, train_share, seed)
     features = tfidf_stages("tokens", "features", num_features)
-    tree = fit_decision_tree(train, labels, "features", pre_stages=features, seed=seed)
-    model = PipelineModel(stages=[*prep.stages, *tree.stages])
+    tree = fit_decision_tree(texts.train, texts.labels, "features", pre_stages=features, seed=seed)
+    model = PipelineModel(stages=[*texts.prep.stages, *tree.stages])
     persist_model(model, model_path, overwrite=True)
     scored_path = work_path(spark, "scored", "sentiment")
-    write_table(tree.transform(test).select(F.col("label_text").alias("actual"),
+    write_table(tree.transform(texts.test).select(F.col("label_text").alias("actual"),
                                             F.col("predicted_label").alias("predicted")), scored_path)
     scored = spark.read.parquet(scored_path)
     return SentimentRun(confusion_matrix(scored, "actual", "predicted").unionByName(_missing_cells(spark, scored))
