@@ -148,16 +148,16 @@ def tag_purchases(purchases: DataFrame, shoppers: DataFrame, products: DataFrame
 
 def quarantine_purchases(purchases: DataFrame, shoppers: DataFrame, products: DataFrame,
                          quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write failing purchases to ``quarantine_path``; return (valid rows, quarantined rows).
+    """Validate purchases into a table at ``quarantine_path``; return (valid rows, quarantined rows).
 
-    The quarantined rows are read back from the written table, so later steps do
-    not recompute the validation joins.
+    The checked rows are written once, valid ones (``passed=1``) apart from the
+    others (``passed=0``), and both results read them there: no later step repeats
+    the validation joins.
     """
-    tagged = tag_purchases(purchases, shoppers, products)
-    write_table(tagged.filter(F.col("reason").isNotNull()), quarantine_path)
-    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-    rejected = purchases.sparkSession.read.parquet(quarantine_path)
-    return valid, rejected
+    tagged = tag_purchases(purchases, shoppers, products).withColumn("passed", F.col("reason").isNull().cast("int"))
+    write_table(tagged, quarantine_path, partition_by=["passed"])
+    checked = purchases.sparkSession.read.schema(tagged.schema).parquet(quarantine_path)
+    return checked.filter("passed = 1").drop("passed", "reason"), checked.filter("passed = 0").drop("passed")
 
 
 def checked_customer_spend(shoppers: DataFrame, purchases: DataFrame, products: DataFrame,

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from gridmill.plans.daily_sales import DAILY_SALES_SQL, add_load, daily_sales
+from gridmill.plans.daily_sales import DAILY_SALES_SQL, add_load, daily_sales, daily_sales_query, stored_days
 from tests.oracle import assert_same_rows
 
 
@@ -28,3 +28,23 @@ def test_daily_sales_match_sql(spark, sf0001, scratch):
     purchases, shoppers, products = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("purchases", "shoppers", "products"))
     add_load(purchases, shoppers, products, f"{scratch}/store", "all")
     assert_same_rows(daily_sales(spark, f"{scratch}/store"), sf0001, DAILY_SALES_SQL)
+
+
+def test_a_load_reads_and_writes_only_the_days_it_touches(spark, scratch):
+    shoppers, products = spark.range(1, 50).toDF("customer_id"), spark.createDataFrame([(1, 2.0)], "product_id long, product_price double")
+    at = lambda day: dt.datetime(2026, 1, day, 8)
+    load = lambda days: spark.createDataFrame([(c, 1, at(d)) for d in days for c in range(1, 50)], "customer_id long, product_id long, purchased_at timestamp")
+    store = f"{scratch}/store"
+    add_load(load(range(1, 21)), shoppers, products, store, "most")
+    add_load(load([5]), shoppers, products, store, "late")
+    versions = {str(r.day): r.attempt for r in spark.read.parquet(f"{store}/shopper_days").select("day", "attempt").distinct().collect()}
+    last = spark.read.parquet(f"{store}/loads").filter("load = 'late'").first().attempt
+    assert [r.day for r in spark.read.parquet(f"{store}/shopper_days/attempt={last}").select("day").distinct().collect()] == [dt.date(2026, 1, 5)]
+    read = stored_days(spark, store, {dt.date(2026, 1, 5): last, dt.date(2026, 1, 7): versions["2026-01-07"]}).inputFiles()
+    assert read and all("day=2026-01-05" in f or "day=2026-01-07" in f for f in read)
+    assert {r.day.day: r.purchases for r in daily_sales(spark, store).collect()} == {d: 98 if d == 5 else 49 for d in range(1, 21)}
+
+
+def test_folders_are_added_by_path(spark, sf0001, scratch):
+    for _ in range(2):
+        assert_same_rows(daily_sales_query(spark, sf0001, f"{scratch}/store"), sf0001, DAILY_SALES_SQL)

@@ -43,6 +43,14 @@ def test_comment_etl_to_database_round_trip(spark, scratch):
     assert out[2].comment == "room 12\r\nnext"
     back = spark.read.jdbc(url, "COMMENTS", properties=props)
     assert back.count() == 3
+    # Many more made-up rows, sorted in several parts, stand in the database in order of last names.
+    names = [f"N{(i * 7919) % 5000:04d}" for i in range(5000)]
+    _write(f"{scratch}/many/part.csv", "last_name,first_name,comment\n" + "".join(f"{n},A,room {i}\n" for i, n in enumerate(names)))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps all sorted parts apart
+    comments.comment_etl_to_database(spark, f"{scratch}/many", url, "COMMENTS", props)
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert [r[0] for r in spark.read.jdbc(url, "COMMENTS", properties=props).select("last_name").collect()] == sorted(names)
     # A second run replaces the table instead of appending.
     comments.comment_etl_to_database(spark, f"{scratch}/c", url, "COMMENTS", props)
     assert spark.read.jdbc(url, "COMMENTS", properties=props).count() == 3
