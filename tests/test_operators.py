@@ -1,6 +1,8 @@
 """Each building-block operator on small built rows, odd rows included, against hand-derived results."""
 
 import math
+import os
+import uuid
 from collections import Counter
 
 import pytest
@@ -194,19 +196,24 @@ def test_conform_records(spark):
     assert out[1].when is None
 
 
-def test_map_partitions_builds_resource_once_per_partition(spark):
+def test_map_partitions_builds_resource_once_per_partition(spark, scratch):
     df = spark.range(100).repartition(4).select(F.col("id").cast("long").alias("id"))
 
     def setup():
-        return {"built": 1}
+        name = uuid.uuid4().hex
+        open(f"{scratch}/{name}", "w").close()  # leaves a trace of every build
+        return name
 
     def fn(resource, batch):
-        out = batch[["id"]].copy()
-        out["built"] = resource["built"]
-        return out
-
-    out = mapping.map_partitions(df, setup, fn, "id long, built long")
-    assert out.count() == 100 and out.agg(F.sum("built")).first()[0] == 100
+        return batch[["id"]].assign(built=resource)
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "10")  # several batches in each partition
+    rows = mapping.map_partitions(df, setup, fn, "id long, built string").collect()
+    spark.conf.set(key, previous)
+    assert sorted(r.id for r in rows) == list(range(100))
+    assert len({r.built for r in rows}) == len(os.listdir(scratch)) == 4
 
 
 def test_readers_and_round_trips(spark, scratch):
