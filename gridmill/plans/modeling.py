@@ -8,7 +8,7 @@ the shared folder so each metric reads them instead of recomputing the model.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.functions.scalars import binary_label
-from gridmill.models import lemmas as lemma_rules
 from gridmill.models.classification import (
     choose_by_folds,
     fit_decision_tree,
@@ -33,7 +32,8 @@ from gridmill.models.metrics import classification_accuracy, confusion_matrix, f
 from gridmill.models.persistence import load_model, persist_model
 from gridmill.models.pipelines import score_table
 from gridmill.models.regression import fit_linear_regression, r2_score, regression_summary
-from gridmill.models.text_features import clean_tokens, english_stop_words, tfidf_stages
+from gridmill.models.tagging import learn_verb_forms, text_lemmas_sql
+from gridmill.models.text_features import english_stop_words, tfidf_stages
 from gridmill.operators.relational import drop_nulls
 from gridmill.session import work_path
 from gridmill.sources.files import literal_table, read_libsvm
@@ -217,18 +217,10 @@ def libsvm_table(spark: SparkSession, path: str, num_features: int) -> DataFrame
 # ---------------------------------------------------------------------------
 # Sentiment text classifier
 
-def text_prep_statement(text_col: str = "text", out: str = "lemmas") -> str:
-    """SQL turning raw text into lemmas of its all-letter words of 3+ letters (order kept)."""
-    words = (f"filter(split(regexp_replace(lower(`{text_col}`), '[^a-z0-9 ]', ''), ' '), "
-             f"w -> length(w) >= 3 AND w RLIKE '^[a-z]+$')")
-    return (f"SELECT *, coalesce({lemma_rules.lemmas_sql(words)}, CAST(array() AS array<string>)) "
-            f"AS {out} FROM __THIS__")
-
-
-def text_stages(text_col: str = "text"):
-    """Transformers from raw text to stop-word-free lemma tokens (no fitting needed)."""
-    return [SQLTransformer(statement=text_prep_statement(text_col, "lemmas")),
-            StopWordsRemover(inputCol="lemmas", outputCol="tokens", stopWords=english_stop_words())]
+def text_stages(text_col: str = "text", learned: Mapping[str, str] | None = None):
+    """Transformers from raw text to stop-word-free lemma tokens; they carry the tagger and the ``learned`` verb forms."""
+    statement = f"SELECT *, {text_lemmas_sql(f'`{text_col}`', learned)} AS lemmas FROM __THIS__"
+    return [SQLTransformer(statement=statement), StopWordsRemover(inputCol="lemmas", outputCol="tokens", stopWords=english_stop_words())]
 
 
 @dataclass
@@ -249,7 +241,7 @@ def labelled_texts(tweets: DataFrame, positive: str, train_share: float, seed: i
     lost executor recomputes from the written files, not from the raw export.
     """
     spark = tweets.sparkSession
-    prep = PipelineModel(stages=text_stages())
+    prep = PipelineModel(stages=text_stages("text", learn_verb_forms(tweets, "text")))
     labelled = tweets.select("unit_id", "text", binary_label("airline_sentiment", positive).alias("label_text"))
     path = write_table(prep.transform(labelled).filter(F.size("tokens") >= 2).select("unit_id", "label_text", "tokens"),
                        work_path(spark, "prepared", "sentiment"))
@@ -335,12 +327,11 @@ def score_text_stream(stream: DataFrame, model_path: str, out: str, checkpoint:
 
 
 def tweet_lemmas(tweets: DataFrame) -> DataFrame:
-    """Per tweet, the ordered lemmas of its cleaned all-letter words of 3+ letters.
+    """Per tweet, the ordered lemmas of its cleaned all-letter words of 3+ letters, by how each word is used.
 
-    The tweets themselves say which stems are words (see ``corpus_lexicon``).
+    The tweets themselves say which verbs end in a silent e (see ``learn_verb_forms``).
     """
-    tokens = tweets.select("unit_id", clean_tokens(F.col("text"), 3).alias("tokens"))
-    return lemma_rules.lemmatize_with_lexicon(tokens, "unit_id", "tokens", lemma_rules.corpus_lexicon(tokens, "tokens"))
+    return tweets.select("unit_id", F.expr(text_lemmas_sql("text", learn_verb_forms(tweets, "text"))).alias("lemmas"))
 
 
 def tweet_lemmas_query(spark: SparkSession, root: str) -> DataFrame:
