@@ -30,16 +30,20 @@ def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def reduce_concat(df: DataFrame, col: str, order_by: str, keys: Sequence[str] = (),
-                  sep: str = "", name: str = "concatenated") -> DataFrame:
+def reduce_concat(df: DataFrame, col: str, order_by: str, keys: Sequence[str] = (), sep: str = "",
+                  name: str = "concatenated", count: str | None = None) -> DataFrame:
     """Concatenate ``col`` per group in ``order_by`` order; nulls are skipped.
 
-    Uses the ordered ``listagg`` aggregate.  Each group's strings are gathered on
-    one task, so group by keys whose groups are bounded; one global string over
-    a whole table cannot scale and is not offered.
+    Rows are dealt out by ranges of group and order, so a large group is sorted and
+    joined up by many tasks, each with a piece of it.  Only the finished pieces of a
+    group meet, in the order of their ranges.  ``count`` names a column for the rows
+    of each group, nulls included.
     """
-    agg = ordered_concat(col, order_by, sep)
-    return df.groupBy(*keys).agg(agg.alias(name))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (df.select(*dict.fromkeys([*keys, col, order_by])).repartitionByRange(parts, *keys, order_by).withColumn("_part", F.spark_partition_id())
+              .groupBy(*keys, "_part").agg(ordered_concat(col, order_by, sep).alias("_piece"), F.count(F.lit(1)).alias("_rows")))
+    counted = [F.sum("_rows").alias(count)] if count else []
+    return pieces.groupBy(*keys).agg(ordered_concat("_piece", "_part", sep).alias(name), *counted)
 
 
 def ordered_concat(col: str, order_by: str, sep: str = "") -> Column:

@@ -73,17 +73,18 @@ def holdout_split(df: DataFrame, key: str, train_share: float = 0.7, seed: int =
     return df.select(key, keyed_split_side(F.col(key), train_share, seed).alias("side"))
 
 
-def approx_top_terms(tweets: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent lower-cased words (white-space split) with their counts.
+def approx_top_terms(tweets: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent lower-cased words (white-space split) with estimated counts.
 
-    Counts come from a partial-then-final aggregate, which is exact; the top
-    ``k`` is taken without a global sort.
+    Each task keeps a sketch of frequent items that tracks at most ``tracked``
+    words, and only the sketches are sent on and merged: the vocabulary is never
+    shuffled.  A count is off by at most 3.5 / ``tracked`` of all words (0.035%),
+    and by nothing while there are fewer different words than that.
     """
     words = tweets.select(F.explode(split_whitespace(F.lower("text"))).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
-    best = top_k(counts, "est_count", k, tie_break=[F.asc("word")])
-    rank = F.row_number().over(Window.orderBy(F.desc("est_count"), F.asc("word"))).cast("int")
-    return best.select(rank.alias("rank"), "word", "est_count")
+    best = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("best")).select(F.inline("best"))
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item"))).cast("int")
+    return best.select(rank.alias("rank"), F.col("item").alias("word"), F.col("count").alias("est_count"))
 
 
 # ---------------------------------------------------------------------------

@@ -92,6 +92,16 @@ def test_reduce_concat_orders_and_skips_nulls(spark):
     assert rows(aggregate.reduce_concat(df, "s", "s", keys=["g"], sep="-")) == [("p", "a-b"), ("q", "z")]
 
 
+def test_a_large_group_is_joined_up_in_pieces(spark):
+    words = [f"w{(i * 7919) % 20000:05d}" for i in range(20000)]
+    df = spark.createDataFrame([("big", w) for w in words] + [("small", "x"), (None, "y"), ("none", None)], "g string, s string")
+    out = aggregate.reduce_concat(df, "s", "s", ["g"], sep=" ", count="n")
+    assert {r.g: (r.concatenated, r.n) for r in out.collect()} == {
+        "big": (" ".join(sorted(words)), 20000), "small": ("x", 1), None: ("y", 1), "none": (None, 1)}
+    dealt = df.repartitionByRange(8, "g", "s").groupBy(F.spark_partition_id()).agg(F.count_if(F.col("g") == "big").alias("n"))
+    assert max(r.n for r in dealt.collect()) < 10000  # no task sorts half of the large group
+
+
 def test_money_sum_is_exact(spark):
     df = spark.createDataFrame([(0.1,)] * 10 + [(0.2,)] * 10, "p double")
     assert df.agg(aggregate.money_sum("p", "t")).first()["t"] == 3.0

@@ -84,7 +84,12 @@ def test_top_k_plans_as_take_ordered(spark, sf001):
     from gridmill.sources.files import from_values
     lines = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("text AS value")
     assert "TakeOrderedAndProject" in planned(words.word_frequency(lines))
-    assert "TakeOrderedAndProject" in planned(tweets.approx_top_terms_query(spark, sf001))
+    assert "TakeOrderedAndProject" in planned(retail.top_spenders_query(spark, sf001))
+
+
+def test_approximate_top_terms_shuffle_sketches_not_words(spark, sf001):
+    plan = planned(tweets.approx_top_terms_query(spark, sf001))
+    assert "partial_approx_top_k" in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_null_text_gives_no_tokens(spark):

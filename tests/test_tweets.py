@@ -80,6 +80,15 @@ def test_approx_top_terms_bounds(spark, sf001):
             assert w in words
 
 
+def test_top_terms_of_more_words_than_the_sketch_tracks(spark):
+    counts = {f"top{i}": 4000 - 100 * i for i in range(25)} | {f"rare{i}": 1 + i % 3 for i in range(30000)}
+    df = spark.createDataFrame(list(counts.items()), "w string, n int").selectExpr("repeat(concat(w, ' '), n) AS text").repartition(6)
+    slack = 3.5 / 2000 * sum(counts.values())
+    got = {r.word: r.est_count for r in tweets.approx_top_terms(df, tracked=2000).collect()}
+    assert len(got) == 20 and all(abs(n - counts[w]) <= slack and counts[w] >= 2100 - slack for w, n in got.items())
+    assert all(w in got for w, n in counts.items() if n > 2100 + slack)
+
+
 def test_idf_formula_for_term_everywhere(spark):
     df = spark.createDataFrame([(1, ["x", "y"]), (2, ["x", "x"])], "unit_id long, tokens array<string>")
     from gridmill.models.text_features import term_weights
