@@ -4,17 +4,18 @@ Iterative proportional fitting scales the tokens of each cell (source, language
 and topic together) until the totals of every column match its targets.  A
 cell's scaled over its present tokens is how much more or less of it is wanted,
 and gives the probability with which its documents are drawn, at most 1.
+
+Only cells that occur are kept, as a table.  Each step sums it by one column and
+joins the factors back, so a column may have any number of values.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmill.llm.positions import free_names
+from gridmill.operators.relational import bounded_broadcast
 from gridmill.session import work_path
 
 #: What kind of text a document is, told from its form; it stands in where a corpus has no topics.
@@ -22,60 +23,56 @@ TEXT_KIND = ("CASE WHEN contains(text, ' | ') THEN 'table' WHEN text RLIKE '[#*$
              "WHEN contains(text, '\\n') THEN 'article' ELSE 'passage' END")
 
 
-@dataclass
-class Mix:
-    """Probabilities by cell; a cell is the place of each value among its column's targets, or the place after them."""
-
-    values: dict[str, list[str]]
-    probability: np.ndarray
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
-    def cell(self, columns: dict[str, Column] | None = None) -> Column:
-        """The number of a row's cell, with each marginal read from ``columns`` or from the column of its name.  Values without a target, null included, share the last place."""
-        number = F.lit(0)
-        for column, known in self.values.items():
-            place = F.coalesce(F.array_position(F.array(*map(F.lit, known)).cast("array<string>"), columns[column] if columns else F.col(column)), F.lit(0))
-            number = number * (len(known) + 1) + F.when(place == 0, len(known)).otherwise(place - 1)
-        return number.cast("int")
 
-    def chance(self, columns: dict[str, Column] | None = None) -> Column:
-        return F.element_at(F.array(*map(F.lit, self.probability.ravel().tolist())), self.cell(columns) + 1)
+def _label(value: Column) -> Column:
+    """A value as text that is never null, so that null is a value like others."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
-def fit_margins(tokens: np.ndarray, targets: list[np.ndarray], most: np.ndarray | float = np.inf, rounds: int = 200) -> np.ndarray:
-    """Scale ``tokens`` until its sums along each axis have the shares of ``targets``, with no cell above ``most``.
+def fit_margins(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, rounds: int = 50) -> DataFrame:
+    """Scale the ``tokens`` of ``cells`` until the sums by each column have the shares of its targets, as ``wanted``.
 
-    Every place along an axis has one factor, so cells below ``most`` keep their odds.  Empty cells stay
-    empty; a target whose cells are all empty can't be met and is spread over the others.
+    ``targets`` has a table for each column: its values and their ``share``.  A cell
+    never gets more than its ``most`` (null: no limit).  Every value has one factor,
+    so cells below their limit keep their odds.  Values that have no tokens can't meet
+    a share; it is spread over the others.  Ends when no cell moves by more than
+    ``tolerance`` of the whole in a round.
     """
-    start = tokens / max(tokens.sum(), 1e-300)
-    factors = [np.ones([n if i == axis else 1 for i, n in enumerate(tokens.shape)]) for axis in range(tokens.ndim)]
-    now = np.minimum(start, most)
-    for _ in range(rounds):
-        before = now
-        for axis, target in enumerate(targets):
-            total = now.sum(axis=tuple(i for i in range(now.ndim) if i != axis))
-            wanted = np.where(total > 0, target, 0)
-            scale = np.divide(wanted / max(wanted.sum(), 1e-300), total, out=np.zeros_like(total), where=total > 0)
-            factors[axis] = np.minimum(factors[axis] * scale.reshape(factors[axis].shape), 1e60)
-            now = np.minimum(start * math.prod(factors), most)
-        if np.abs(now - before).max(initial=0) < 1e-12:
+    columns = list(targets)
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    now = _stored(cells.filter("tokens > 0").withColumn("free", F.col("tokens") / max(total, 1)), "mix_cells")
+    wanted = F.least("free", "most")
+    reachable = {c: _stored(t.join(now.select(c).distinct(), c, "left_semi"), "mix_targets") for c, t in targets.items()}
+    whole = {c: t.agg(F.sum("share")).first()[0] or 1 for c, t in reachable.items()}
+    for _ in range(rounds if total else 0):
+        now = now.withColumn("before", wanted)
+        for c in columns:
+            factor = now.groupBy(c).agg(F.sum(wanted).alias("sum")).join(reachable[c], c, "left").select(
+                c, (F.coalesce("share", F.lit(0.0)) / whole[c] / F.col("sum")).alias("factor"))
+            now = _stored(now.join(factor, c).withColumn("free", F.least(F.col("free") * F.col("factor"), F.lit(1e60)))
+                          .filter("free > 0").select(*columns, "tokens", "most", "free", "before"), "mix_cells")
+        if (now.agg(F.max(F.abs(wanted - F.col("before")))).first()[0] or 0) <= tolerance:
             break
-    return now
+    return now.select(*columns, "tokens", "most", wanted.alias("wanted"))
 
 
-def whole_scale(tokens: np.ndarray, wanted: np.ndarray, short: float = 0.01) -> float:
+def whole_scale(cells: DataFrame, short: float = 0.01) -> float:
     """One over the largest number of tokens to draw for which cells lack at most a share ``short`` of what is ``wanted`` of them.
 
     The lack is counted in tokens, so a cell with few of them hardly matters, however much more of it is wanted.
     """
-    scale, lacking = 0.0, tokens > 0
+    scale = 0.0
     while True:  # Newton's steps on a convex, piecewise linear function: they only go up and end at the root
-        after = (wanted[lacking].sum() - short) / tokens[lacking].sum()
-        if after <= scale * (1 + 1e-12):
-            return scale
-        scale, lacking = after, wanted > tokens * after
-        if not lacking.any():
+        row = cells.filter(F.col("wanted") > F.col("tokens") * scale).agg(F.sum("wanted"), F.sum("tokens")).first()
+        after = (row[0] - short) / row[1] if row[1] else scale
+        if after <= scale * (1 + 1e-9):
             return scale
+        scale = after
 
 
 def token_counts(documents: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -84,41 +81,48 @@ def token_counts(documents: DataFrame, columns: dict[str, str]) -> DataFrame:
                             F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"))
 
 
-def flattened_targets(counted: DataFrame, columns: list[str], power: float = 0.9, most: int = 500) -> dict[str, dict[str, float]]:
-    """Targets that lift small values: each value's share of tokens to a ``power`` below one.
-
-    The ``most`` largest values of a column get targets of their own; all others
-    and null share what is left for them together.
-    """
+def flattened_targets(cells: DataFrame, columns: list[str], power: float = 0.9) -> dict[str, DataFrame]:
+    """Targets that lift small values: each value's share of tokens to a ``power`` below one.  Null is a value of its own."""
     out = {}
     for column in columns:
-        total = counted.agg(F.sum("n_tokens")).first()[0] or 0
-        rows = (counted.filter(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n_tokens").alias("n"))
-                .filter("n > 0").orderBy(F.desc("n"), column).limit(most).collect())
-        rest = max(0, total - sum(r.n for r in rows))
-        whole = sum(r.n ** power for r in rows) + rest ** power * (rest > 0)
-        out[column] = {r[0]: r.n ** power / whole for r in rows}
+        lifted = _stored(cells.groupBy(column).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("lifted")), "mix_lifted")
+        whole = lifted.agg(F.sum("lifted")).first()[0] or 1
+        out[column] = lifted.select(column, (F.col("lifted") / whole).alias("share"))
     return out
 
 
-def plan_mix(counted: DataFrame, targets: dict[str, dict[str, float]]) -> Mix:
-    """Fit cell probabilities to token shares by column and value; what a column's shares leave of 1 goes to all other values.
+def mix_chances(counted: DataFrame, columns: list[str], targets: dict[str, dict[str, float]] | None = None, power: float = 0.9) -> DataFrame:
+    """The ``probability`` of each cell that occurs; its columns hold labels (see :func:`cell_labels`).
 
     As many tokens are drawn as the targets allow when cells may lack 1% of them in all.  Cells that
     have too few are kept whole, and the others make up for them.
     """
-    mix = Mix({c: list(t) for c, t in targets.items()}, np.zeros([len(t) + 1 for t in targets.values()]))
-    tokens = np.zeros(mix.probability.size)
-    for row in counted.groupBy(mix.cell().alias("cell")).agg(F.sum("n_tokens").alias("n")).collect():
-        tokens[row.cell] = row.n
-    tokens = tokens.reshape(mix.probability.shape)
-    shares = [np.array([*t.values(), max(0.0, 1 - sum(t.values()))]) for t in targets.values()]
-    wanted = fit_margins(tokens, shares)
-    mix.probability = np.ones_like(tokens)
-    if wanted.sum() > 0:
-        most = tokens * whole_scale(tokens, wanted)
-        np.divide(fit_margins(tokens, shares, most), most, out=mix.probability, where=tokens > 0)
-    return mix
+    spark = counted.sparkSession
+    cells = _stored(counted.groupBy(*[c.alias(n) for n, c in cell_labels(columns, targets).items()])
+                    .agg(F.sum("n_tokens").cast("double").alias("tokens")).withColumn("most", F.lit(None).cast("double")), "mix_cells")
+    if targets is None:
+        shares = flattened_targets(cells, columns, power)
+    else:
+        shares = {c: spark.createDataFrame([*((f"={v}", float(x)) for v, x in t.items()), ("", max(0.0, 1.0 - sum(t.values())))], f"`{c}` string, share double")
+                  for c, t in targets.items()}
+    wanted = fit_margins(cells, shares)
+    scale = whole_scale(wanted)
+    drawn = fit_margins(wanted.select(*columns, "tokens", (F.col("tokens") * scale).alias("most")), shares)
+    chance = F.when(F.col("tokens") == 0, 1.0).otherwise(F.coalesce(F.least(F.col("wanted") / F.col("most"), F.lit(1.0)), F.lit(0.0)))
+    return _stored(cells.select(*columns, "tokens").join(drawn.drop("tokens"), columns, "left").select(*columns, chance.alias("probability")), "mix_chances")
+
+
+def cell_labels(columns: list[str] | dict[str, Column], targets: dict[str, dict[str, float]] | None = None) -> dict[str, Column]:
+    """The label of a row's value in each column.  With given targets, values without one count as null."""
+    read = columns if isinstance(columns, dict) else {c: F.col(c) for c in columns}
+    return {c: _label(v if targets is None else F.when(v.isin(list(targets[c])), v)) for c, v in read.items()}
+
+
+def with_chance(rows: DataFrame, labels: dict[str, Column], chances: DataFrame, name: str) -> DataFrame:
+    """Add the probability of each row's cell as ``name``; the cells are broadcast if they measure small."""
+    own = dict(zip(labels, free_names(rows, len(labels))))
+    small = bounded_broadcast(chances.select(*[F.col(c).alias(own[c]) for c in labels], F.col("probability").alias(name)))
+    return rows.withColumns({own[c]: label for c, label in labels.items()}).join(small, list(own.values())).drop(*own.values())
 
 
 def draw(chance: Column, key: Column, seed: int = 17) -> Column:
@@ -136,18 +140,15 @@ def sample_mix(documents: DataFrame, columns: dict[str, str], targets: dict[str,
     or empty text has no tokens and is drawn like others of its cell.  Rows that
     share an id share their draw if they share their cell; all null ids share one.
     """
-    path = work_path(documents.sparkSession, "token_counts")
-    token_counts(documents, columns).write.parquet(path)
-    counted = documents.sparkSession.read.parquet(path)
-    mix = plan_mix(counted, flattened_targets(counted, list(columns), power) if targets is None else targets)
-    return counted.withColumn("probability", mix.chance()).withColumn("sampled", draw(F.col("probability"), F.col("doc_id"), seed))
+    counted = _stored(token_counts(documents, columns), "token_counts")
+    chances = mix_chances(counted, list(columns), targets, power)
+    return (with_chance(counted, cell_labels(list(columns), targets), chances, "probability")
+            .withColumn("sampled", draw(F.col("probability"), F.col("doc_id"), seed)))
 
 
 def take_mix(documents: DataFrame, columns: dict[str, str], power: float = 0.9, seed: int = 17) -> DataFrame:
     """The rows of ``documents`` that :func:`sample_mix` takes with default targets, with their own columns only."""
-    path = work_path(documents.sparkSession, "token_counts")
-    token_counts(documents, columns).write.parquet(path)
-    counted = documents.sparkSession.read.parquet(path)
-    mix = plan_mix(counted, flattened_targets(counted, list(columns), power))
-    expressions = {c: F.expr(e).cast("string") for c, e in columns.items()}
-    return documents.filter(draw(mix.chance(expressions), F.col("doc_id"), seed))
+    chances = mix_chances(_stored(token_counts(documents, columns), "token_counts"), list(columns), power=power)
+    labels = cell_labels({c: F.expr(e).cast("string") for c, e in columns.items()})
+    chance = free_names(documents, len(columns) + 1)[-1]
+    return with_chance(documents, labels, chances, chance).filter(draw(F.col(chance), F.col("doc_id"), seed)).select(documents.columns)

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from gridmill.session import work_path
 
 
+def free_names(df: DataFrame, n: int) -> list[str]:
+    """``n`` column names that ``df`` does not have."""
+    taken = {c.lower() for c in df.columns}
+    return [name for name in (f"_{i}" for i in range(n + len(taken))) if name not in taken][:n]
+
+
 def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """Add ``name``: the place of each row in its group, from 0 without gaps, in ``order``.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.llm.positions import numbered
+from gridmill.llm.positions import free_names, numbered
 from gridmill.session import work_path
 
 OVERHEAD = 16
@@ -153,8 +153,9 @@ def with_shards(documents: DataFrame, shards: int, dimensions: dict[str, str] |
     The tree is applied as an expression, so texts are never shuffled.
     """
     dimensions, spark = dimensions or TEXT_DIMENSIONS, documents.sparkSession
-    path = work_path(spark, "shard_sizes")
-    keyed = with_dimensions(documents, dimensions)
-    keys = ["_size", "_tie", *[f"_{d}" for d in dimensions]]
-    keyed.select(*keys).write.parquet(path)
-    return keyed.withColumn("shard", build_tree(spark.read.parquet(path), list(dimensions), shards).shard()).drop(*keys)
+    path, (own,) = work_path(spark, "shard_sizes"), free_names(documents, 1)
+    keyed = with_dimensions(documents.select("*", F.struct("*").alias(own)), dimensions)  # the documents' own columns may have names of keys
+    keyed.select("_size", "_tie", *[f"_{d}" for d in dimensions]).write.parquet(path)
+    shard = build_tree(spark.read.parquet(path), list(dimensions), shards).shard().alias("shard")
+    kept = [c for c in documents.columns if c.lower() != "shard"]
+    return keyed.select(*[F.col(own)[c].alias(c) for c in kept], shard)

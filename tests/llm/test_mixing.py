@@ -3,22 +3,34 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gridmill.llm.mixing import fit_margins, sample_mix
 
 COLUMNS = {"source": "source", "lang": "lang", "topic": "topic"}
 
 
-def test_fit_meets_all_margins_and_keeps_odds():
+def test_fit_meets_all_margins_and_keeps_odds(spark):
     rng = np.random.default_rng(0)
     tokens = rng.random((4, 3, 2)) * 100
     targets = [np.array([.4, .3, .2, .1]), np.array([.5, .3, .2]), np.array([.6, .4])]
-    got = fit_margins(tokens, targets)
+    cells = spark.createDataFrame([(*map(str, at), float(x), None) for at, x in np.ndenumerate(tokens)], "a string, b string, c string, tokens double, most double")
+    shares = {c: spark.createDataFrame([(str(i), float(x)) for i, x in enumerate(t)], f"{c} string, share double") for c, t in zip("abc", targets)}
+    got = np.zeros_like(tokens)
+    for r in fit_margins(cells, shares, tolerance=1e-11).collect():
+        got[int(r.a), int(r.b), int(r.c)] = r.wanted
     for axis, target in enumerate(targets):
         np.testing.assert_allclose(got.sum(axis=tuple({0, 1, 2} - {axis})), target, atol=1e-9)
     odds = lambda t: t[0, 0, 0] * t[1, 1, 0] / t[0, 1, 0] / t[1, 0, 0]
     assert abs(odds(got) / odds(tokens) - 1) < 1e-6
-    assert fit_margins(np.zeros((4, 4)), targets[:1] * 2).sum() == 0
+    assert fit_margins(cells.withColumn("tokens", F.lit(0.0)), shares).count() == 0
+
+
+def test_equal_small_sources_are_drawn_alike_however_many(spark):
+    rows = [(i, "word " * 10, f"s{i % 3000}", "en", "a") for i in range(6000)] + [(10_000 + i, "word " * 40, "web", "en", "a") for i in range(6000)]
+    got = sample_mix(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string"), COLUMNS)
+    small, large = (got.filter(w).agg(F.min("probability"), F.max("probability")).first() for w in ("source != 'web'", "source = 'web'"))
+    assert abs(small[0] - small[1]) < 1e-9 and small[0] > large[1] > 0
 
 
 def test_sample_meets_targets_and_odd_rows_are_kept_apart(spark):

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from gridmill.llm.sharding import assign_shards
+from gridmill.llm.sharding import assign_shards, with_shards
 
 
 def test_shards_are_even_and_gapless(spark):
@@ -28,3 +28,12 @@ def test_few_rows_and_empty_tables(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     assert {r.shard for r in assign_shards(df, 5).collect()} <= set(range(5))
     assert assign_shards(df.limit(0), 5).count() == 0
+
+
+def test_documents_keep_columns_named_like_keys(spark):
+    rows = [(i, "word " * (i % 50), f"a{i}", i, -i) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _size string, _tie long, _0 int")
+    got = with_shards(df, 4)
+    assert got.columns == [*df.columns, "shard"]
+    assert sorted(tuple(r)[:-1] for r in got.collect()) == rows
+    assert {r.shard for r in got.collect()} == {0, 1, 2, 3}
