@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmill.functions.text import split_whitespace
+from gridmill.functions.text import normalize_text, split_whitespace
 from gridmill.models.features import keyed_split_side
 from gridmill.models.metrics import classification_accuracy, confusion_matrix, false_positive_rate
 from gridmill.models.text_features import hashed_term_counts, term_weights, token_table
+from gridmill.models.themes import find_themes
 from gridmill.operators.relational import top_k
 from gridmill.sources.tables import read_table
 
@@ -87,6 +88,18 @@ def approx_top_terms(tweets: DataFrame, k: int = 20, tracked: int = 10_000) -> D
     return best.select(rank.alias("rank"), F.col("item").alias("word"), F.col("count").alias("est_count"))
 
 
+def complaint_themes(tweets: DataFrame, k: int = 10) -> DataFrame:
+    """What negative tweets are about: each one's ``theme``, from 0, and the five words that mark it.
+
+    Only words decide.  The name of the tweet's own airline is left out, or themes
+    would just be airlines.  Tweets with fewer than two clean words are dropped.
+    """
+    negative = tweets.filter("airline_sentiment = 'negative'")
+    airline = negative.select("unit_id", F.coalesce(normalize_text("airline", "a-z0-9"), F.lit("")).alias("own"))
+    words = tweet_clean_tokens(negative).join(airline, "unit_id").select("unit_id", F.array_remove("tokens", F.col("own")).alias("tokens"))
+    return find_themes(words, "unit_id", "tokens", k)
+
+
 # ---------------------------------------------------------------------------
 # Entry points over a folder of tables.
 
@@ -134,6 +147,10 @@ def holdout_split_query(spark: SparkSession, root: str) -> DataFrame:
     return holdout_split(_tweets(spark, root), "unit_id")
 
 
+def complaint_themes_query(spark: SparkSession, root: str) -> DataFrame:
+    return complaint_themes(_tweets(spark, root))
+
+
 def approx_top_terms_query(spark: SparkSession, root: str) -> DataFrame:
     return approx_top_terms(_tweets(spark, root))
 
