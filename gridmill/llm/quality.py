@@ -1,14 +1,15 @@
 """Quality rules that stop at the first failure, cheapest rejection first.
 
 All measures are Spark SQL functions over whole texts.  On a sample the cascade
-measures how often each rule rejects and how long it takes to evaluate, and
-orders the rules by rejections per second.  The order never changes a verdict: a
-text is kept if it passes every rule.
+estimates how often each rule rejects and how much it has to read, and orders the
+rules by rejections per cost.  Cost is counted, not timed, so equal tables give
+equal orders.  The order never changes a verdict: a text is kept if it passes
+every rule.
 """
 
 from __future__ import annotations
 
-import time
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,16 +73,19 @@ def measured(documents: DataFrame) -> DataFrame:
 
 
 def cascade_order(documents: DataFrame, rules: dict[str, str], sample: int = 2000) -> list[str]:
-    """Rule names by rejections per second on the first ``sample`` documents that tasks return, best first."""
-    texts = documents.select(F.col("text").cast("string"))
-    few = documents.sparkSession.createDataFrame(texts.take(sample), texts.schema).withColumn("doc_id", F.lit(0))
-    rows = measured(few).cache()
-    total, worth = rows.count(), {}
-    for name, rule in rules.items():
-        begun = time.perf_counter()
-        rejected = rows.filter(F.coalesce(F.expr(rule), F.lit(False))).count()
-        worth[name] = (rejected + 0.5) / (total + 1) / (time.perf_counter() - begun)
-    rows.unpersist()
+    """Rule names by rejections per cost on the first ``sample`` documents, best first; ties keep the order of ``rules``.
+
+    A rule costs one for itself and one for each character it reads: it goes
+    through the whole text wherever it names ``text``, while the base measures are
+    known by then.  Documents that fail the base rules never reach the cascade and
+    do not count.  Only verdicts and lengths leave the tasks.
+    """
+    verdicts = [F.coalesce(F.expr(rule), F.lit(False)).alias(f"r{i}") for i, rule in enumerate(rules.values())]
+    rows = measured(documents).select("base_failed", F.length("text").alias("length"), *verdicts).take(sample)
+    rows = [r for r in rows if not r.base_failed]
+    length = sum(r.length for r in rows) / max(1, len(rows))
+    worth = {name: (sum(r[f"r{i}"] for r in rows) + 0.5) / (len(rows) + 1) / (1 + length * len(re.findall(r"\btext\b", rule)))
+             for i, (name, rule) in enumerate(rules.items())}
     return sorted(rules, key=worth.get, reverse=True)
 
 

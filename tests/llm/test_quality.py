@@ -43,3 +43,10 @@ def test_cascade_keeps_prose_and_every_order_agrees(spark):
     back = dict(reversed(RULES.items()))
     assert {r.doc_id: r.kept for r in quality_rules(df, back, sample=3).collect()} == verdicts
     assert sorted(cascade_order(df, RULES)) == sorted(RULES)
+
+
+def test_rejections_per_character_read_decide_the_order(spark):
+    prose = "plain words of a text that passes every base rule there is "
+    df = spark.createDataFrame([(i, prose + str(i)) for i in range(60)], "doc_id long, text string")
+    rules = {"never": "n_words < 0", "slow": "length(text) > 0", "half": "doc_id % 2 = 0"}
+    assert cascade_order(df, rules) == cascade_order(df, rules) == ["half", "slow", "never"]
