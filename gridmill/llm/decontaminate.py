@@ -4,7 +4,9 @@ A document and an item that share a seed of a few words are compared.  The
 longest run of words that both have and that is still free in both is marked as
 a tile, then the next longest, until no run of the least length is left.  Runs
 of one length are compared by their Karp-Rabin hashes.  Tiles may lie in any
-order, so a passage whose sentences were shuffled is found as well.
+order, so a passage whose sentences were shuffled is found as well.  Items too
+short for a tile are ordinary phrases inside a sentence, and count only where they
+fill a line of the document.
 """
 
 from __future__ import annotations
@@ -24,12 +26,15 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SIEVE = 1 << 22
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word (letters and digits, A-Z as a-z) of all texts, and each text's bounds among them."""
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every word (letters and digits, A-Z as a-z) of all texts, each text's bounds among them, and which words begin a line."""
     raw, at = flat_text(column)
     raw = lower_ascii(raw)
     start, end, row = word_spans(raw, at, PUNCTUATION)
-    return span_hashes(raw, start, end), np.searchsorted(row, np.arange(len(column) + 1))
+    line = np.searchsorted(np.flatnonzero(raw == ord("\n")), start)
+    begins = np.ones(len(start), dtype=bool)
+    begins[1:] = (line[1:] != line[:-1]) | (row[1:] != row[:-1])
+    return span_hashes(raw, start, end), np.searchsorted(row, np.arange(len(column) + 1)), begins
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -79,7 +84,7 @@ class Items:
     """A block of benchmark items, filed by their seeds."""
 
     def __init__(self, ids: list, texts: list, least: int):
-        words, at = word_hashes(pa.array(texts, pa.string()))
+        words, at, _ = word_hashes(pa.array(texts, pa.string()))
         self.ids, self.least, self.words, self.at = ids, least, words, at
         seeds, item, place = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, (a, b) in enumerate(zip(at[:-1], at[1:])):
@@ -92,11 +97,34 @@ class Items:
         self.seeds, self.item, self.place = seeds[order], item[order], place[order]
         self.sieve = np.zeros(_SIEVE, dtype=bool)
         self.sieve[self.seeds & np.uint64(_SIEVE - 1)] = True
+        self.short: dict[int, dict[bytes, list[int]]] = {}  # items without a seed: by length, then by their words
+        for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
+            if 0 < b - a < least:
+                self.short.setdefault(b - a, {}).setdefault(words[a:b].tobytes(), []).append(i)
+
+    def whole_lines(self, words: np.ndarray, at: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, float, list]]:
+        """The short items that fill a line, the first such line of each text."""
+        ends = np.append(begins[1:], True)
+        for size, items in self.short.items():
+            if len(words) < size:
+                continue
+            known = np.unique([np.frombuffer(w, np.uint64)[0] for w in items])
+            start = np.flatnonzero(begins[:len(begins) - size + 1] & ends[size - 1:])
+            for inner in range(1, size):
+                start = start[~begins[start + inner]]
+            start, seen = start[np.isin(words[start], known)], set()
+            for i, r in zip(start.tolist(), (np.searchsorted(at, start, "right") - 1).tolist()):
+                for item in items.get(words[i:i + size].tobytes(), []):
+                    if (r, item) not in seen:
+                        seen.add((r, item))
+                        yield r, item, 1.0, [(i - int(at[r]), 0, size)]
 
     def matches(self, column: pa.Array, coverage: float) -> Iterator[tuple[int, int, float, list]]:
         """(row, item, share of the item that tiles cover, tiles) of every text and item over ``coverage``."""
         for start, stop in row_slices(column):
-            words, at = word_hashes(column.slice(start, stop - start))
+            words, at, begins = word_hashes(column.slice(start, stop - start))
+            for r, *match in self.whole_lines(words, at, begins):
+                yield start + r, *match
             runs = run_hashes(words, self.least)
             hits = np.flatnonzero(self.sieve[runs & np.uint64(_SIEVE - 1)])
             lo, hi = np.searchsorted(self.seeds, runs[hits]), np.searchsorted(self.seeds, runs[hits], "right")
@@ -137,9 +165,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least: int =
     One row for each such document and item: ``doc_id``, ``item_id``, ``coverage``
     and ``tiles`` (word positions in both, and words).  The benchmark is the
     query set: it passes in blocks of bounded size, each against all documents,
-    so documents are never shuffled.  Null and empty texts match nothing, and
-    neither do items of fewer than ``least`` words.  Repeated rows are reported
-    as often as they occur, a null id as null.
+    so documents are never shuffled.  An item of fewer than ``least`` words is
+    found where it fills a line of the document.  Null and empty texts match
+    nothing.  Repeated rows are reported as often as they occur, a null id as null.
     """
     key, item = documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
     schema = (f"doc_id {key.simpleString()}, item_id {item.simpleString()}, coverage double, "
