@@ -34,7 +34,7 @@ def product_recommendations(purchases: DataFrame, products: DataFrame, cutoff: d
     path = write_table(bought.join(shoppers, "customer_id").join(items, "product_id").select("shopper", "item", "times"), work_path(spark, "tables", "preferences"))
     counts = spark.read.parquet(path)
     best = top_new_items(fit_preferences(counts, "shopper", "item", "times"), counts, "shopper", "item", k)
-    # Every shopper is scored against every product, in blocks.  That is worth doing once, so the result is written.
+    # The search meets every part of the shoppers with every part of the products.  That is worth doing once, so the result is written.
     path = write_table(best.join(shoppers, "shopper").join(items, "item")
                        .select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", F.col("score").cast("double").alias("score")),
                        work_path(spark, "tables", "recommendations"))
