@@ -4,9 +4,11 @@ Scale notes.  ``purchases`` is the large fact table and is skewed: one shopper
 can hold a tenth of all rows.  The spend jobs therefore first count purchases
 per (customer_id, product_id) with a map-side partial aggregate, which turns the
 hot shopper into at most one row per product, and only then join the shopper
-dimension.  The product catalogue is bounded, so it is broadcast after a size
-check; the shopper table grows with the data and is joined by shuffle.  Money is
-summed as whole cents in a long, which is exact and independent of row order.
+dimension.  Names and prices are looked up after that, so the shoppers' shuffle
+does not carry them.  The product catalogue is bounded, so it is broadcast after
+a size check; the shopper table grows with the data and is joined by shuffle.
+Money is summed as whole cents in a long, which is exact and independent of row
+order.
 """
 
 from __future__ import annotations
@@ -38,11 +40,15 @@ def purchase_counts(purchases: DataFrame, keys: Sequence[str] = ("customer_id",
     return purchases.filter(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def priced_counts(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Per (customer_id, product_id): purchase count ``n``, name, price and price in cents."""
+def priced_counts(purchases: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
+    """Per (customer_id, product_id): purchase count ``n``, name, price, price in cents and the columns of ``people``.
+
+    ``people`` are joined before the catalogue: a shuffle for that join then moves
+    only ids and counts, not a product name and two prices with every row.
+    """
     catalogue = bounded_broadcast(products.select(
         "product_id", "product_name", "product_price", cents("product_price").alias("price_cents")))
-    return purchase_counts(purchases).join(catalogue, "product_id", "inner")
+    return purchase_counts(purchases).join(people, "customer_id", "inner").join(catalogue, "product_id", "inner")
 
 
 def customer_spend(shoppers: DataFrame, purchases: DataFrame, products: DataFrame,
@@ -59,7 +65,7 @@ def customer_spend(shoppers: DataFrame, purchases: DataFrame, products: DataFram
     are broadcast and each task joins and partially aggregates its purchases
     itself: one shuffle in all.  Otherwise purchases are first counted per
     (customer_id, product_id), so the shuffle join with the shoppers moves at
-    most one row per pair, however hot a shopper is.
+    most one narrow row per pair, however hot a shopper is.
     """
     people = shoppers.select("customer_id", *[k for k in keys if k in shoppers.columns])
     if fits_broadcast(people, max_bytes=broadcast_bytes):
@@ -70,7 +76,7 @@ def customer_spend(shoppers: DataFrame, purchases: DataFrame, products: DataFram
                   .join(catalogue, "product_id", "inner")
                   .join(F.broadcast(people), "customer_id", "inner"))
     else:
-        joined = priced_counts(purchases, products).join(people, "customer_id", "inner")
+        joined = priced_counts(purchases, products, people)
     return (joined.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("product_name").isNotNull(), F.col("n"))), F.lit(0))
         .cast("long").alias("number_of_purchases"),
