@@ -66,6 +66,22 @@ def test_spend_semantics_on_built_rows(spark):
     }
 
 
+@pytest.mark.parametrize("broadcast_bytes", [None, 0])
+def test_spend_keeps_odd_rows(spark, broadcast_bytes):
+    shoppers, purchases, products = _small_inputs(spark)
+    # A shopper and a product listed twice, a nameless product, and ids that are null on both sides.
+    shoppers = shoppers.union(spark.createDataFrame([(4, "Kim", "Bo", None), (None, "Roe", "Di", None)], shoppers.schema))
+    products = products.union(spark.createDataFrame(
+        [(13, "ink", 0.30, None, "u"), (14, None, 5.555, None, "u"), (None, "jar", 9.0, None, "u")], products.schema))
+    purchases = purchases.union(spark.createDataFrame([(4, 13, None), (4, 14, None), (3, 14, None)], purchases.schema))
+    spend = lambda bought: {tuple(r) for r in retail.customer_spend(
+        shoppers, bought, products, broadcast_bytes=broadcast_bytes).collect()}
+    assert spend(purchases) == {
+        ("Ann", "pen", 3, 1.10, 2.20), ("Ann ", "cup", 1, 2.20, 2.20), (None, "pen", 1, 1.10, 1.10),
+        ("Bo", "ink", 4, 0.30, 0.80), ("Bo", None, 0, 5.555, 11.12), (None, None, 0, 5.555, 5.56)}
+    assert spend(purchases.limit(0)) == set()
+
+
 def test_quarantine_reasons(spark, scratch):
     shoppers, purchases, products = _small_inputs(spark)
     valid, rejected = retail.quarantine_purchases(purchases, shoppers, products, f"{scratch}/q")
