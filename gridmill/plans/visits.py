@@ -21,10 +21,11 @@ def shopper_visits(purchases: DataFrame, products: DataFrame, minutes: int = 30)
     Purchases within one slot of ``minutes`` always share a visit.  Each task
     therefore first adds up the purchases of a slot, and only slots are put in
     order: a busy shopper has no more of them than the time covered allows.
+    A slot is told by its start alone, which keeps the shuffled rows narrow.
     """
     prices = bounded_broadcast(products.select("product_id", cents("product_price").alias("cents")))
     slots = (purchases.filter(F.col("customer_id").isNotNull()).join(prices, "product_id", "left")
-             .groupBy("customer_id", F.window("purchased_at", f"{minutes} minutes").alias("slot"))
+             .groupBy("customer_id", F.window("purchased_at", f"{minutes} minutes")["start"].alias("slot"))
              .agg(F.min("purchased_at").alias("started_at"), F.max("purchased_at").alias("ended_at"),
                   F.count(F.lit(1)).alias("purchases"), F.sum("cents").alias("cents")))
     in_order = Window.partitionBy("customer_id").orderBy("started_at")

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from gridmill.plans.visits import SHOPPER_VISITS_SQL, shopper_visits
+from gridmill.plans.visits import SHOPPER_VISITS_SQL, shopper_visits, shopper_visits_query
 from tests.oracle import assert_same_rows
 
 NOON = dt.datetime(2026, 1, 1, 12)
@@ -23,6 +23,19 @@ def test_a_pause_of_more_than_half_an_hour_opens_a_visit(spark):
     assert shopper_visits(spark.createDataFrame([], PURCHASES), products).count() == 0
 
 
+def test_odd_rows_count_as_they_stand(spark):
+    rows = [(1, 1, None), (None, 1, None), (1, 1, dt.datetime(1969, 12, 31, 23, 59)), (1, 1, dt.datetime(1970, 1, 1, 0, 1)), (2, None, NOON)]
+    # Product 1 is listed twice, so each purchase of it counts twice; a product without an id is nobody's.
+    products = spark.createDataFrame([(1, 0.1), (1, 0.2), (None, 5.0)], "product_id long, product_price double")
+    got = {tuple(r) for r in shopper_visits(spark.createDataFrame(rows, PURCHASES), products).collect()}
+    assert got == {(1, dt.datetime(1969, 12, 31, 23, 59), dt.datetime(1970, 1, 1, 0, 1), 4, 0.6), (2, NOON, NOON, 1, None)}
+
+
+def test_slots_are_shuffled_without_their_end(spark, sf0001):
+    plan = shopper_visits_query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min(purchased_at" in plan and "named_struct(" not in plan
+
+
 @pytest.mark.parametrize("root", ["sf0001", "odd_root"])
 def test_visits_match_sql(spark, request, root):
     root = request.getfixturevalue(root)
